@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitlane.plans import analytics
 from pitlane.plans.layers import Layers
 
 
@@ -98,3 +99,97 @@ def run_constructor_season_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def run_constructor_race_stats(spark: SparkSession, root: str) -> DataFrame:
     return Layers(spark, root).constructor_race_stats
+
+
+# Reports over the warehouse tables.
+
+
+def run_driver_career_totals(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return analytics.driver_career_totals(w.silver_results, w.silver_races)
+
+
+def run_race_lap_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.race_lap_summary(Layers(spark, root).silver_lap_times)
+
+
+def run_pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return analytics.pit_stop_summary(w.silver_pit_stops, w.silver_results)
+
+
+def run_qualifying_vs_finish(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return analytics.qualifying_vs_finish(w.fct_qualifying, w.fct_results, w.dim_races)
+
+
+def run_teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return analytics.teammate_head_to_head(w.silver_results, w.silver_races)
+
+
+def run_circuit_lap_records(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return analytics.circuit_lap_records(w.silver_lap_times, w.silver_races)
+
+
+def run_driver_standings_from_results(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return analytics.driver_standings_from_results(w.silver_results, w.silver_races)
+
+
+def run_constructor_standings_from_results(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return analytics.constructor_standings_from_results(w.silver_results, w.silver_races)
+
+
+def run_car_number_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.car_number_conflicts(Layers(spark, root).silver_results)
+
+
+def run_lap_position_changes(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.lap_position_changes(Layers(spark, root).silver_lap_times)
+
+
+def run_lap_gap_to_leader(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.lap_gap_to_leader(Layers(spark, root).silver_lap_times)
+
+
+def run_lap_time_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.lap_time_outliers(Layers(spark, root).silver_lap_times)
+
+
+def run_finish_status_by_season(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return analytics.finish_status_by_season(w.fct_results, w.dim_races)
+
+
+def run_unknown_finish_status(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return analytics.unknown_finish_status(w.raw("results"), w.seed("finish_status"))
+
+
+def run_late_result_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.late_result_corrections(Layers(spark, root).raw("results"))
+
+
+def run_approx_distinct_drivers_per_year(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return analytics.approx_distinct_drivers_per_year(w.silver_results, w.silver_races)
+
+
+def run_approx_lap_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return analytics.approx_lap_time_percentiles(w.silver_lap_times, w.silver_races)
+
+
+def run_approx_heavy_hitter_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_heavy_hitter_drivers(Layers(spark, root).silver_lap_times)
+
+
+def run_team_lineage_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.team_lineage_season_stats(Layers(spark, root).constructor_season_stats)
+
+
+def run_lineage_chain_roots(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.lineage_chain_roots(Layers(spark, root).seed("team_lineage"))
