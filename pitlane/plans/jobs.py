@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlane.plans import analytics
+from pitlane.plans import analytics, checks, warehouse
 from pitlane.plans.layers import Layers
+from pitlane.plans.warehouse import LayerWriter
+from pitlane.session import shared_output_root
+from pitlane.sources.tables import FEED_TABLES, SEED_TABLES
 
 
 def run_silver_circuits(spark: SparkSession, root: str) -> DataFrame:
@@ -193,3 +196,85 @@ def run_team_lineage_season_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def run_lineage_chain_roots(spark: SparkSession, root: str) -> DataFrame:
     return analytics.lineage_chain_roots(Layers(spark, root).seed("team_lineage"))
+
+
+# Building the warehouse and checking it. Writing jobs place their tables in a
+# new folder under the session's shared checkpoint folder.
+
+
+def _writer(spark: SparkSession, job: str) -> LayerWriter:
+    return LayerWriter(spark, shared_output_root(spark, job))
+
+
+def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    w = Layers(spark, root)
+    return warehouse.raw_sources(spark, root, w.raw)
+
+
+def _seeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    w = Layers(spark, root)
+    return {name: w.seed(name) for name in SEED_TABLES}
+
+
+def run_load_seeds(spark: SparkSession, root: str) -> DataFrame:
+    writer = _writer(spark, "seeds")
+    warehouse.load_seeds(writer, _seeds(spark, root))
+    return writer.report().select("table_name", "row_count")
+
+
+def run_bronze_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    writer = _writer(spark, "bronze")
+    w = Layers(spark, root)
+    warehouse.bronze_snapshot(writer, {name: w.raw(name) for name in FEED_TABLES})
+    return writer.report().select("table_name", "row_count")
+
+
+def build_warehouse_tables(spark: SparkSession, root: str) -> tuple[LayerWriter, dict[str, DataFrame]]:
+    """Builds every layer from the raw tables under ``root`` into a new shared folder."""
+    writer = _writer(spark, "warehouse")
+    tables = warehouse.build_layers(writer, _sources(spark, root), _seeds(spark, root))
+    return writer, tables
+
+
+def run_build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    writer, _tables = build_warehouse_tables(spark, root)
+    return writer.report()
+
+
+def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    _writer_, tables = build_warehouse_tables(spark, root)
+    return checks.quality_report(spark, tables)
+
+
+def run_raw_missing_ids(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return checks.raw_missing_ids(spark, {name: w.raw(name) for name in FEED_TABLES})
+
+
+def run_fact_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    facts = {"fct_results": w.fct_results, "fct_qualifying": w.fct_qualifying,
+             "fct_lap_times": w.fct_lap_times, "fct_pit_stops": w.fct_pit_stops}
+    dims = {"dim_races": w.dim_races, "dim_drivers": w.dim_drivers,
+            "dim_circuits": w.dim_circuits, "dim_constructors": w.dim_constructors}
+    return checks.fact_orphan_keys(facts, dims)
+
+
+def run_duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return checks.duplicate_key_report({name: getattr(w, name) for name, _key in checks.GOLD_UNIQUE_KEYS})
+
+
+def run_season_stats_range_violations(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return checks.season_stats_range_violations(spark, w.driver_season_stats, w.constructor_season_stats)
+
+
+def run_lineage_seed_violations(spark: SparkSession, root: str) -> DataFrame:
+    return checks.lineage_seed_violations(Layers(spark, root).seed("team_lineage"))
+
+
+def run_write_lap_fact_by_season(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    path = shared_output_root(spark, "lap_fact_by_season")
+    return warehouse.write_lap_fact_by_season(w.fct_lap_times, w.dim_races, path)
