@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlane.plans import analytics, checks, warehouse
+from pitlane.plans import analytics, checks, ingest, silver, warehouse
 from pitlane.plans.layers import Layers
 from pitlane.plans.warehouse import LayerWriter
 from pitlane.session import shared_output_root
+from pitlane.sources import flatten, pages
 from pitlane.sources.tables import FEED_TABLES, SEED_TABLES
 
 
@@ -278,3 +279,68 @@ def run_write_lap_fact_by_season(spark: SparkSession, root: str) -> DataFrame:
     w = Layers(spark, root)
     path = shared_output_root(spark, "lap_fact_by_season")
     return warehouse.write_lap_fact_by_season(w.fct_lap_times, w.dim_races, path)
+
+
+# Landed JSON pages.
+
+
+def _pages(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).raw("api_pages")
+
+
+def run_read_pages(spark: SparkSession, root: str) -> DataFrame:
+    return pages.read_pages(_pages(spark, root))
+
+
+def run_unwrap_envelope(spark: SparkSession, root: str) -> DataFrame:
+    return pages.unwrap_envelope(_pages(spark, root))
+
+
+def run_flatten_circuits(spark: SparkSession, root: str) -> DataFrame:
+    return flatten.flatten_circuits(_pages(spark, root))
+
+
+def run_flatten_constructors(spark: SparkSession, root: str) -> DataFrame:
+    return flatten.flatten_constructors(_pages(spark, root))
+
+
+def run_flatten_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return flatten.flatten_drivers(_pages(spark, root))
+
+
+def run_flatten_races(spark: SparkSession, root: str) -> DataFrame:
+    return flatten.flatten_races(_pages(spark, root))
+
+
+def run_flatten_results(spark: SparkSession, root: str) -> DataFrame:
+    return flatten.flatten_results(_pages(spark, root))
+
+
+def run_flatten_sprint_results(spark: SparkSession, root: str) -> DataFrame:
+    return flatten.flatten_sprint_results(_pages(spark, root))
+
+
+def run_flatten_qualifying(spark: SparkSession, root: str) -> DataFrame:
+    return flatten.flatten_qualifying(_pages(spark, root))
+
+
+def run_flatten_pit_stops(spark: SparkSession, root: str) -> DataFrame:
+    return flatten.flatten_pit_stops(_pages(spark, root))
+
+
+def run_flatten_lap_times(spark: SparkSession, root: str) -> DataFrame:
+    return flatten.flatten_lap_times(_pages(spark, root))
+
+
+def run_assign_stable_ids(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.assign_stable_ids(ingest.flatten_all(_pages(spark, root)))
+
+
+def run_ingest_api_pages(spark: SparkSession, root: str) -> DataFrame:
+    landing = shared_output_root(spark, "landing")
+    return ingest.ingest_api_pages(spark, _pages(spark, root), landing)
+
+
+def run_silver_seasons(spark: SparkSession, root: str) -> DataFrame:
+    seasons = flatten.seasons_of(_pages(spark, root)).withColumnRenamed("fetched_at", "_loaded_at")
+    return silver.silver_seasons(seasons)

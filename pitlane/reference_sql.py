@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what each table or report returns.
 
-Each ``<name>.sql`` file beside this module computes one table from the raw
+Each ``<name>.sql`` file, kept beside the code of the job it describes
+(``pitlane/plans``, ``pitlane/sources``, ``pitlane/streaming``), computes one table from the raw
 tables, referenced by their names (``results``, ``races``, ...). A file may
 build on other reference tables, listed in a ``-- uses:`` line; ``reference_sql``
 inlines them as common table expressions so the text runs on the raw tables
@@ -13,14 +14,24 @@ import re
 from importlib import resources
 
 _USES = re.compile(r"^--\s*uses:\s*(.+)$", re.MULTILINE)
+SQL_PACKAGES = ("pitlane.plans", "pitlane.sources", "pitlane.streaming")
+
+
+def _files() -> dict:
+    found = {}
+    for pkg in SQL_PACKAGES:
+        for p in resources.files(pkg).iterdir():
+            if p.name.endswith(".sql"):
+                found[p.name[:-4]] = p
+    return found
 
 
 def _text(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
+    return _files()[name].read_text(encoding="utf-8").strip().rstrip(";")
 
 
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    return sorted(_files())
 
 
 def _uses(name: str) -> list[str]:
