@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlane.plans import analytics, checks, ingest, silver, warehouse
+from pitlane.plans import analytics, checks, incremental, ingest, silver, warehouse
 from pitlane.plans.layers import Layers
 from pitlane.plans.warehouse import LayerWriter
 from pitlane.session import shared_output_root
 from pitlane.sources import flatten, pages
+from pitlane.streaming import upserts
 from pitlane.sources.tables import FEED_TABLES, SEED_TABLES
 
 
@@ -344,3 +345,55 @@ def run_ingest_api_pages(spark: SparkSession, root: str) -> DataFrame:
 def run_silver_seasons(spark: SparkSession, root: str) -> DataFrame:
     seasons = flatten.seasons_of(_pages(spark, root)).withColumnRenamed("fetched_at", "_loaded_at")
     return silver.silver_seasons(seasons)
+
+
+# Incremental maintenance.
+
+
+def run_merge_results_upsert(spark: SparkSession, root: str) -> DataFrame:
+    store = shared_output_root(spark, "results_store")
+    loads = incremental.split_loads(Layers(spark, root).raw("results"))
+    return incremental.merge_results_upsert(spark, store, loads)
+
+
+def run_incremental_season_refresh(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    raw = {name: w.raw(name) for name in ("drivers", "races", "results", "qualifying", "lap_times", "pit_stops",
+                                          "sprint_results")}
+    seeds = {"finish_status": w.seed("finish_status")}
+    cutoff = incremental.load_cutoffs(w.raw("results"), [0.8])[0]
+    path = shared_output_root(spark, "driver_season_stats")
+    return incremental.incremental_season_refresh(spark, path, raw, seeds, cutoff)
+
+
+# Streaming: the raw table's folder is the landing folder; new files are picked up on each run.
+
+
+def _stream_paths(spark: SparkSession, job: str) -> tuple[str, str]:
+    base = shared_output_root(spark, job)
+    return f"{base}/store", f"{base}/checkpoint"
+
+
+def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    schema = Layers(spark, root).raw(name).schema
+    return upserts.file_stream(spark, root, schema, pattern=f"{name}.parquet")
+
+
+def run_stream_results_upsert(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_paths(spark, "stream_results")
+    return upserts.stream_results_upsert(spark, _table_stream(spark, root, "results"), store, ckpt)
+
+
+def run_stream_lap_positions(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_paths(spark, "stream_laps")
+    return upserts.stream_lap_positions(spark, _table_stream(spark, root, "lap_times"), store, ckpt)
+
+
+def run_stream_pit_stop_counts(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_paths(spark, "stream_stops")
+    return upserts.stream_pit_stop_counts(spark, _table_stream(spark, root, "pit_stops"), store, ckpt)
+
+
+def run_stream_landed_results(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_paths(spark, "stream_pages")
+    return upserts.stream_landed_results(spark, _table_stream(spark, root, "api_pages"), store, ckpt)

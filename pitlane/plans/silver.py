@@ -149,9 +149,18 @@ def _result_core(d: DataFrame) -> list[Column]:
     ]
 
 
+RESULT_KEYS = ["raceid", "driverid"]
+LAP_KEYS = ["raceid", "driverid", "lap"]
+STOP_KEYS = ["raceid", "driverid", "stop"]
+
+
 def silver_results(results: DataFrame) -> DataFrame:
     """One row per (race, driver) with typed positions, parsed times and fastest-lap values."""
-    d = deduplicate(results, ["raceid", "driverid"])
+    return clean_results(deduplicate(results, RESULT_KEYS))
+
+
+def clean_results(d: DataFrame) -> DataFrame:
+    """The typed result columns of already de-duplicated raw result rows."""
     return d.select(
         *_result_core(d),
         strict_int("position", "finish position").alias("finish_position"),
@@ -204,7 +213,10 @@ def silver_qualifying(qualifying: DataFrame) -> DataFrame:
 
 
 def silver_lap_times(lap_times: DataFrame) -> DataFrame:
-    d = deduplicate(lap_times, ["raceid", "driverid", "lap"])
+    return clean_lap_times(deduplicate(lap_times, LAP_KEYS))
+
+
+def clean_lap_times(d: DataFrame) -> DataFrame:
     return d.select(
         F.col("raceid").cast("bigint").alias("race_id"),
         F.col("driverid").cast("bigint").alias("driver_id"),
@@ -216,7 +228,10 @@ def silver_lap_times(lap_times: DataFrame) -> DataFrame:
 
 
 def silver_pit_stops(pit_stops: DataFrame) -> DataFrame:
-    d = deduplicate(pit_stops, ["raceid", "driverid", "stop"])
+    return clean_pit_stops(deduplicate(pit_stops, STOP_KEYS))
+
+
+def clean_pit_stops(d: DataFrame) -> DataFrame:
     return d.select(
         F.col("raceid").cast("bigint").alias("race_id"),
         F.col("driverid").cast("bigint").alias("driver_id"),

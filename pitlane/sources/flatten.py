@@ -32,8 +32,12 @@ def _path(m: Column, key: str, path: str, default: str | None = None) -> Column:
     return F.coalesce(v, F.lit(default)) if default is not None else v
 
 
+# Identity of the page a record came from, kept on request.
+PAGE_COLUMNS = ["page_id", "endpoint", "page_offset", "fetched_at"]
+
+
 def _keep(cols: list, keep_endpoint: bool) -> list:
-    return cols + (["endpoint"] if keep_endpoint else [])
+    return cols + (PAGE_COLUMNS if keep_endpoint else [])
 
 
 def _endpoint_season() -> Column:
@@ -132,7 +136,7 @@ def _race_items(pages: DataFrame, kind: str, items: Column) -> DataFrame:
     r = _records(pages, RACE_PAGE.format(kind=kind))
     m = F.col("rec")
     return r.select(
-        "endpoint",
+        *PAGE_COLUMNS,
         _txt(m, "season").alias("season"),
         _txt(m, "round").alias("round"),
         F.explode(json_list(items)).alias("item"),
@@ -214,7 +218,7 @@ def flatten_lap_times(pages: DataFrame, keep_endpoint: bool = False) -> DataFram
     """One row per timing; the lap number falls back to the enclosing lap's ``number``."""
     laps = _race_items(pages, "laps", member(F.col("rec"), "Laps"))
     timings = laps.select(
-        "endpoint",
+        *PAGE_COLUMNS,
         "season",
         "round",
         member(F.col("it"), "number").alias("lap_number"),
