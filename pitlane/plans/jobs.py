@@ -15,6 +15,7 @@ from pitlane.plans.warehouse import LayerWriter
 from pitlane.session import shared_output_root
 from pitlane.sources import flatten, pages
 from pitlane.streaming import upserts
+from pitlane.sources.landing import discover_raw, write_raw
 from pitlane.sources.tables import FEED_TABLES, SEED_TABLES
 
 
@@ -397,3 +398,11 @@ def run_stream_pit_stop_counts(spark: SparkSession, root: str) -> DataFrame:
 def run_stream_landed_results(spark: SparkSession, root: str) -> DataFrame:
     store, ckpt = _stream_paths(spark, "stream_pages")
     return upserts.stream_landed_results(spark, _table_stream(spark, root, "api_pages"), store, ckpt)
+
+
+def run_discover_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    landing = shared_output_root(spark, "raw_landing")
+    for name in FEED_TABLES:
+        write_raw(w.raw(name), landing, name)
+    return discover_raw(spark, landing, list(FEED_TABLES))
