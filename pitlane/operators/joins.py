@@ -36,3 +36,27 @@ def lookup(
     if small:
         right = bounded_broadcast(right, max_rows)
     return fact.join(right, on=on, how="left")
+
+
+def expand_join(
+    many: DataFrame,
+    few: DataFrame,
+    on: Sequence[str],
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    salt_buckets: int = 64,
+) -> DataFrame:
+    """Inner join on a coarse key (say, a season) whose output is the product of both sides.
+
+    Hashing on a coarse key would give at most one task per key value. When
+    ``few`` is provably small it is broadcast, so the work follows ``many``'s
+    partitioning. Otherwise every ``few`` row is copied into ``salt_buckets``
+    salts and each ``many`` row takes one salt (a hash of its columns), so the
+    join spreads over ``salt_buckets`` times more tasks.
+    """
+    probe = few.limit(max_rows + 1).count()
+    if probe <= max_rows:
+        return many.join(F.broadcast(few), list(on), "inner")
+    salted_many = many.withColumn("__salt", F.pmod(F.xxhash64(*many.columns), F.lit(salt_buckets)))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+    salted_few = few.select("*", salts.alias("__salt"))
+    return salted_many.join(salted_few, [*on, "__salt"], "inner").drop("__salt")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitlane.functions import NULL_TOKEN, lap_millis
 from pitlane.operators import count_where, deduplicate, total_order
+from pitlane.operators.joins import expand_join
 
 OUTLIER_FACTOR = 1.5
 HEAVY_HITTER_SHARE = 0.01
@@ -146,7 +147,7 @@ def _standings(results: DataFrame, races: DataFrame, who: str) -> DataFrame:
     )
     after = rr.select("race_id", "year", "round").distinct()
     entered = per_round.groupBy("year", who).agg(F.min("round").alias("first_round"))
-    grid = after.join(entered, "year", "inner").where(F.col("first_round") <= F.col("round"))
+    grid = expand_join(entered, after, ["year"]).where(F.col("first_round") <= F.col("round"))
     rows = grid.select(
         "race_id", "year", "round", who,
         F.lit(None).cast("double").alias("pts"), F.lit(None).cast("bigint").alias("w"), F.lit(1).alias("__grid"),

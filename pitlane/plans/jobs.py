@@ -255,7 +255,7 @@ def run_raw_missing_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_fact_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
-    w = Layers(spark, root)
+    w = Layers(spark, root, reuse=True)
     facts = {"fct_results": w.fct_results, "fct_qualifying": w.fct_qualifying,
              "fct_lap_times": w.fct_lap_times, "fct_pit_stops": w.fct_pit_stops}
     dims = {"dim_races": w.dim_races, "dim_drivers": w.dim_drivers,
@@ -264,12 +264,12 @@ def run_fact_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
-    w = Layers(spark, root)
+    w = Layers(spark, root, reuse=True)
     return checks.duplicate_key_report({name: getattr(w, name) for name, _key in checks.GOLD_UNIQUE_KEYS})
 
 
 def run_season_stats_range_violations(spark: SparkSession, root: str) -> DataFrame:
-    w = Layers(spark, root)
+    w = Layers(spark, root, reuse=True)
     return checks.season_stats_range_violations(spark, w.driver_season_stats, w.constructor_season_stats)
 
 

@@ -17,9 +17,16 @@ from pitlane.sources.tables import load_seed, read_table, table_path
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, root: str):
+    """Warehouse tables over ``root``; with ``reuse`` the silver tables that feed several
+    gold tables (results, races) are materialized once with ``checkpoint()``."""
+
+    def __init__(self, spark: SparkSession, root: str, reuse: bool = False):
         self.spark = spark
         self.root = root
+        self.reuse = reuse
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint() if self.reuse else df
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -42,11 +49,11 @@ class Layers:
 
     @cached_property
     def silver_races(self) -> DataFrame:
-        return silver.silver_races(self.raw("races"))
+        return self._shared(silver.silver_races(self.raw("races")))
 
     @cached_property
     def silver_results(self) -> DataFrame:
-        return silver.silver_results(self.raw("results"))
+        return self._shared(silver.silver_results(self.raw("results")))
 
     @cached_property
     def silver_sprint_results(self) -> DataFrame:
@@ -83,7 +90,7 @@ class Layers:
 
     @cached_property
     def dim_drivers(self) -> DataFrame:
-        return gold.dim_drivers(self.silver_drivers, self.silver_number_stints, self.raw("races"))
+        return self._shared(gold.dim_drivers(self.silver_drivers, self.silver_number_stints, self.raw("races")))
 
     @cached_property
     def dim_races(self) -> DataFrame:

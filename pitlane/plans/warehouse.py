@@ -9,6 +9,7 @@ whole chain) and lets every later table scan only the columns it needs.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,32 +45,52 @@ SILVER_FROM_SOURCE = {
 }
 
 
+# Independent tables of one layer are written by concurrent Spark jobs; the scheduler
+# interleaves their tasks, so many small tables do not wait on each other.
+MAX_CONCURRENT_WRITES = 8
+
+
 class LayerWriter:
     """Writes tables under one root and remembers what it wrote."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, concurrency: int = MAX_CONCURRENT_WRITES):
         self.spark = spark
         self.root = root
+        self.concurrency = concurrency
         self.written: list[tuple[str, str, str]] = []
 
     def put(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        path = write_layer(df, self.root, layer, name)
-        self.written.append((layer, name, path))
-        return self.spark.read.parquet(path)
+        return self.put_all(layer, {name: df})[name]
+
+    def put_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Writes several independent tables of one layer at once; returns them read back."""
+        names = list(tables)
+        workers = max(1, min(self.concurrency, len(names)))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            paths = list(pool.map(lambda n: write_layer(tables[n], self.root, layer, n), names))
+        self.written.extend((layer, n, p) for n, p in zip(names, paths))
+        return {n: self.spark.read.parquet(p) for n, p in zip(names, paths)}
 
     def report(self) -> DataFrame:
         """(layer, table_name, row_count) of every table written; counts come from Parquet footers."""
-        rows = [(layer, name, self.spark.read.parquet(path).count()) for layer, name, path in self.written]
+
+        def count(item: tuple[str, str, str]) -> tuple[str, str, int]:
+            layer, name, path = item
+            return layer, name, self.spark.read.parquet(path).count()
+
+        with ThreadPoolExecutor(max_workers=self.concurrency) as pool:
+            rows = list(pool.map(count, self.written))
         return self.spark.createDataFrame(rows, WRITTEN_SCHEMA)
 
 
 def load_seeds(writer: LayerWriter, seeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: writer.put("seed", name, df) for name, df in seeds.items()}
+    return writer.put_all("seed", seeds)
 
 
 def bronze_snapshot(writer: LayerWriter, sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Copies each raw source unchanged (columns, types, repeats, sentinels) into bronze."""
-    return {name: writer.put("bronze", f"bronze_{name}", df) for name, df in sources.items()}
+    written = writer.put_all("bronze", {f"bronze_{name}": df for name, df in sources.items()})
+    return {name: written[f"bronze_{name}"] for name in sources}
 
 
 def build_layers(
@@ -92,7 +113,7 @@ def build_layers(
             s[name] = fn(bronze[source])
     s["silver_constructors"] = silver.silver_constructors(bronze["constructors"], t["team_lineage"])
     if "silver" in layers:
-        s = {name: writer.put("silver", name, df) for name, df in s.items()}
+        s = writer.put_all("silver", s)
     s["silver_number_stints"] = silver.silver_number_stints(s["silver_results"], s["silver_races"])
     if "silver" in layers:
         s["silver_number_stints"] = writer.put("silver", "silver_number_stints", s["silver_number_stints"])
@@ -110,15 +131,13 @@ def build_layers(
         "fct_lap_times": gold.fct_lap_times(s["silver_lap_times"], s["silver_races"], s["silver_results"]),
         "fct_pit_stops": gold.fct_pit_stops(s["silver_pit_stops"], s["silver_races"], s["silver_results"]),
     }
-    g = {name: writer.put("gold", name, df) for name, df in g.items()}
-    g["driver_season_stats"] = writer.put(
-        "gold", "driver_season_stats",
-        marts.driver_season_stats(g["dim_drivers"], g["fct_results"], g["fct_qualifying"], g["dim_races"]),
-    )
-    g["constructor_season_stats"] = writer.put(
-        "gold", "constructor_season_stats",
-        marts.constructor_season_stats(g["dim_constructors"], g["fct_results"], g["dim_races"]),
-    )
+    g = writer.put_all("gold", g)
+    g.update(writer.put_all("gold", {
+        "driver_season_stats": marts.driver_season_stats(
+            g["dim_drivers"], g["fct_results"], g["fct_qualifying"], g["dim_races"]),
+        "constructor_season_stats": marts.constructor_season_stats(
+            g["dim_constructors"], g["fct_results"], g["dim_races"]),
+    }))
     t.update(g)
     return t
 

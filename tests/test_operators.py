@@ -48,3 +48,13 @@ def test_dedup_idempotent_and_partition_independent(spark):
     once = sorted(tuple(r) for r in deduplicate(df, ["k"]).collect())
     twice = sorted(tuple(r) for r in deduplicate(deduplicate(df.repartition(7), ["k"]), ["k"]).collect())
     assert once == twice and len(once) == 97
+
+
+def test_expand_join_salted_equals_broadcast(spark):
+    from pitlane.operators.joins import expand_join
+
+    many = spark.range(300).select((F.col("id") % 3).alias("year"), F.col("id").alias("d"))
+    few = spark.range(40).select((F.col("id") % 3).alias("year"), F.col("id").alias("r"))
+    wide = sorted(tuple(r) for r in expand_join(many, few, ["year"], max_rows=1000).collect())
+    salted = sorted(tuple(r) for r in expand_join(many, few, ["year"], max_rows=5, salt_buckets=4).collect())
+    assert wide == salted and len(wide) == sum(100 * 40 // 3 + (1 if y < 40 % 3 else 0) * 100 for y in range(3))
