@@ -57,4 +57,4 @@ def test_expand_join_salted_equals_broadcast(spark):
     few = spark.range(40).select((F.col("id") % 3).alias("year"), F.col("id").alias("r"))
     wide = sorted(tuple(r) for r in expand_join(many, few, ["year"], max_rows=1000).collect())
     salted = sorted(tuple(r) for r in expand_join(many, few, ["year"], max_rows=5, salt_buckets=4).collect())
-    assert wide == salted and len(wide) == sum(100 * 40 // 3 + (1 if y < 40 % 3 else 0) * 100 for y in range(3))
+    assert wide == salted and len(wide) == 100 * 14 + 100 * 13 + 100 * 13
