@@ -67,16 +67,15 @@ def collapse_runs(
             return F.count(F.lit(1)).alias(name)
         return getattr(F, kind)(expr).alias(name)
 
-    first_key = F.min(F.struct(*[F.col(c) for c in order])).alias("__first_key")
-    pieces = runs.groupBy(*piece_keys, "__run", value).agg(
-        *[agg(k, e, n) for n, (k, e) in measures.items()], first_key
-    )
+    pieces = runs.groupBy(*piece_keys, "__run", value).agg(*[agg(k, e, n) for n, (k, e) in measures.items()])
     if split is None:
         return pieces.select(*keys, value, *measures)
 
     # Stitch slice-local runs: a slice's first run continues the previous slice's last
-    # run when the value is unchanged. The window sees run summaries, not rows.
-    w = Window.partitionBy(*keys).orderBy("__first_key")
+    # run when the value is unchanged. Slices follow each other in the order and runs
+    # are numbered in order within a slice, so (slice, run) orders the pieces. The
+    # window sees run summaries, not rows.
+    w = Window.partitionBy(*keys).orderBy("__slice", "__run")
     chg = (~F.lag(value).over(w).eqNullSafe(F.col(value))) & (F.row_number().over(w) > 1)
     stitched = pieces.withColumn("__chg", chg.cast("int")).withColumn(
         "__grun", F.sum("__chg").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))

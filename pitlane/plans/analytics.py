@@ -53,7 +53,7 @@ def race_lap_summary(laps: DataFrame) -> DataFrame:
         F.min("lap_ms").alias("best_lap_ms"),
         F.avg("lap_ms").alias("mean_lap_ms"),
         best.getField("lap").alias("best_lap"),
-        F.max(F.struct("lap", "position")).getField("position").alias("final_position"),
+        F.max_by("position", "lap").alias("final_position"),
     )
 
 
@@ -200,8 +200,8 @@ def lap_position_changes(laps: DataFrame) -> DataFrame:
     g = steps.groupBy("race_id", "driver_id").agg(
         count_where(F.col("position") < F.col("prev")).alias("places_gained"),
         count_where(F.col("position") > F.col("prev")).alias("places_lost"),
-        F.min(F.struct("lap", "position")).getField("position").alias("first_position"),
-        F.max(F.struct("lap", "position")).getField("position").alias("last_position"),
+        F.min_by("position", "lap").alias("first_position"),
+        F.max_by("position", "lap").alias("last_position"),
     )
     return g.withColumn("net_gain", F.col("first_position") - F.col("last_position"))
 

@@ -281,6 +281,19 @@ def silver_constructor_standings(constructor_standings: DataFrame) -> DataFrame:
     )
 
 
+# (year, round) packed into one bigint whose order is the pair's order, so the stint
+# bounds are plain numeric min/max (hash-aggregated) rather than struct comparisons.
+_ROUND_SPAN = 1 << 32
+
+
+def _year_round(year: Column, rnd: Column) -> Column:
+    return year.cast("bigint") * F.lit(_ROUND_SPAN) + (rnd.cast("bigint") + F.lit(1 << 31))
+
+
+def _round_of(packed: Column) -> Column:
+    return (F.pmod(packed, F.lit(_ROUND_SPAN)) - F.lit(1 << 31)).cast("int")
+
+
 def silver_number_stints(results: DataFrame, races: DataFrame) -> DataFrame:
     """Each driver's car-number history: one row per uninterrupted run of one number.
 
@@ -304,8 +317,8 @@ def silver_number_stints(results: DataFrame, races: DataFrame) -> DataFrame:
             "end_date": ("max", F.col("race_date")),
             "start_year": ("min", F.col("year")),
             "end_year": ("max", F.col("year")),
-            "first_race": ("min", F.struct("year", "round")),
-            "last_race": ("max", F.struct("year", "round")),
+            "first_race": ("min", _year_round(F.col("year"), F.col("round"))),
+            "last_race": ("max", _year_round(F.col("year"), F.col("round"))),
             "race_count": ("count", None),
         },
         split=F.year("race_date"),
@@ -316,8 +329,8 @@ def silver_number_stints(results: DataFrame, races: DataFrame) -> DataFrame:
         "start_date",
         "end_date",
         "start_year",
-        F.col("first_race.round").alias("start_round"),
+        _round_of(F.col("first_race")).alias("start_round"),
         "end_year",
-        F.col("last_race.round").alias("end_round"),
+        _round_of(F.col("last_race")).alias("end_round"),
         F.col("race_count").cast("bigint").alias("race_count"),
     )

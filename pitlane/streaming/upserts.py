@@ -81,7 +81,7 @@ def stream_lap_positions(spark: SparkSession, laps: DataFrame, store: str, check
     kept = read_store(spark, store)
     return kept.groupBy("raceid", "driverid").agg(
         F.max("lap").alias("last_lap"),
-        F.max(F.struct("lap", "position")).getField("position").alias("position"),
+        F.max_by("position", "lap").alias("position"),
         F.count(F.lit(1)).alias("laps_seen"),
     ).select(F.col("raceid").alias("race_id"), F.col("driverid").alias("driver_id"), "last_lap", "position", "laps_seen")
 
