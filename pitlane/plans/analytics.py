@@ -362,3 +362,19 @@ def lineage_chain_roots(lineage: DataFrame, max_steps: int | None = None) -> Dat
         F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"),
         (F.col("done") & F.col("dangling")).alias("dangling"),
     )
+
+
+def sprint_season_stats(sprints: DataFrame, races: DataFrame) -> DataFrame:
+    """Per driver and season: sprint starts, points, wins, podiums and best sprint finish.
+
+    Sprint results are kept apart from race results everywhere else, so this is
+    their only season roll-up. Sprints of unknown races get a NULL season.
+    """
+    s = sprints.join(races.select("race_id", "year"), "race_id", "left")
+    return s.groupBy("driver_id", "year").agg(
+        F.count(F.lit(1)).alias("sprints"),
+        F.sum("points").alias("sprint_points"),
+        count_where(F.col("finish_order") == 1).alias("sprint_wins"),
+        count_where(F.col("finish_order") <= 3).alias("sprint_podiums"),
+        F.min("finish_order").alias("best_sprint_finish"),
+    )

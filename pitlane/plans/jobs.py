@@ -406,3 +406,8 @@ def run_discover_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     for name in FEED_TABLES:
         write_raw(w.raw(name), landing, name)
     return discover_raw(spark, landing, list(FEED_TABLES))
+
+
+def run_sprint_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return analytics.sprint_season_stats(w.silver_sprint_results, w.silver_races)
