@@ -44,7 +44,7 @@ def upsert(
         combined = incoming
     merged = resolve(combined).checkpoint()
     (
-        merged.repartition(BUCKET)
+        merged.hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

@@ -253,6 +253,9 @@ def late_result_corrections(results: DataFrame) -> DataFrame:
     keys = ["raceid", "driverid"]
     load_cols = {"_loaded_at", "season", "race_round", "source_system"}
     content = [c for c in results.columns if c not in load_cols]
+    # Exact copies change no answer here; collapsing them first (a partially aggregated
+    # distinct) keeps a heavily repeated key from landing whole in one window task.
+    results = results.distinct()
     earliest = Window.partitionBy(*keys).orderBy(
         *total_order(results, keys, newest=None, first=[F.col("_loaded_at").asc_nulls_last()])
     )

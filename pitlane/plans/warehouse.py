@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitlane.plans import gold, marts, silver
+from pitlane.sources.landing import spread
 from pitlane.sources.tables import FEED_TABLES, OPTIONAL_TABLES, write_layer
 
 LAYERS = ("seed", "bronze", "silver", "gold")
@@ -171,7 +172,7 @@ def write_lap_fact_by_season(
             cond = cond | F.col("year").isNull()
         by_year = by_year.where(cond)
     (
-        by_year.repartition("year")
+        spread(by_year, ("year",))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
