@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup broadcast without further thought: a few MB of narrow rows.
@@ -26,16 +26,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 def lookup(
     fact: DataFrame,
     dim: DataFrame,
-    on: Sequence[str] | Column,
-    cols: Sequence[str | Column] | None = None,
+    on: Sequence[str],
     small: bool = False,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Left join keeping every fact row; ``small`` lookups are broadcast after a size check."""
-    right = dim.select(*(list(on) if not isinstance(on, Column) else []), *(cols or [])) if cols else dim
-    if small:
-        right = bounded_broadcast(right, max_rows)
-    return fact.join(right, on=on, how="left")
+    """Left join keeping every fact row; a ``small`` lookup is broadcast after a size check.
+
+    ``dim`` must be unique on ``on`` for the fact's row count to be kept.
+    """
+    right = bounded_broadcast(dim, max_rows) if small else dim
+    return fact.join(right, list(on), "left")
 
 
 def expand_join(

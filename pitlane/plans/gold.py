@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.functions import millis_to_seconds
-from pitlane.operators import bounded_broadcast, latest_per_key, total_order
+from pitlane.operators import bounded_broadcast, latest_per_key, lookup, total_order
 
 def _constructor_dim() -> list:
     return [
@@ -116,7 +116,7 @@ def fct_results(results: DataFrame, races: DataFrame, finish_status: DataFrame)
     statuses = bounded_broadcast(
         finish_status.select(F.col("statusid").alias("finish_status_id"), F.col("status").alias("finish_status"))
     )
-    joined = results.join(_race_circuits(races), "race_id", "left").join(
+    joined = lookup(results, _race_circuits(races), ["race_id"]).join(
         statuses, F.col("status_id") == F.col("finish_status_id"), "left"
     )
     return joined.select(
@@ -143,9 +143,8 @@ def fct_results(results: DataFrame, races: DataFrame, finish_status: DataFrame)
 
 def fct_qualifying(qualifying: DataFrame, races: DataFrame, results: DataFrame) -> DataFrame:
     """Qualifying with the team taken from the same driver's race result."""
-    joined = qualifying.join(_race_circuits(races), "race_id", "left").join(
-        _result_teams(results), ["race_id", "driver_id"], "left"
-    )
+    joined = lookup(lookup(qualifying, _race_circuits(races), ["race_id"]), _result_teams(results),
+                    ["race_id", "driver_id"])
     return joined.select(
         "qualify_id",
         "race_id",
@@ -160,9 +159,7 @@ def fct_qualifying(qualifying: DataFrame, races: DataFrame, results: DataFrame)
 
 
 def fct_lap_times(laps: DataFrame, races: DataFrame, results: DataFrame) -> DataFrame:
-    joined = laps.join(_race_circuits(races), "race_id", "left").join(
-        _result_teams(results), ["race_id", "driver_id"], "left"
-    )
+    joined = lookup(lookup(laps, _race_circuits(races), ["race_id"]), _result_teams(results), ["race_id", "driver_id"])
     return joined.select(
         "race_id",
         "driver_id",
@@ -176,9 +173,7 @@ def fct_lap_times(laps: DataFrame, races: DataFrame, results: DataFrame) -> Data
 
 
 def fct_pit_stops(stops: DataFrame, races: DataFrame, results: DataFrame) -> DataFrame:
-    joined = stops.join(_race_circuits(races), "race_id", "left").join(
-        _result_teams(results), ["race_id", "driver_id"], "left"
-    )
+    joined = lookup(lookup(stops, _race_circuits(races), ["race_id"]), _result_teams(results), ["race_id", "driver_id"])
     return joined.select(
         "race_id",
         "driver_id",

@@ -115,7 +115,10 @@ def build_layers(
     s["silver_constructors"] = silver.silver_constructors(bronze["constructors"], t["team_lineage"])
     if "silver" in layers:
         s = writer.put_all("silver", s)
-    s["silver_number_stints"] = silver.silver_number_stints(s["silver_results"], s["silver_races"])
+    # Written in (driver, start date) order within each file: a driver's history reads back in order.
+    s["silver_number_stints"] = silver.silver_number_stints(s["silver_results"], s["silver_races"]).sortWithinPartitions(
+        "driver_id", "start_date"
+    )
     if "silver" in layers:
         s["silver_number_stints"] = writer.put("silver", "silver_number_stints", s["silver_number_stints"])
     t.update(s)

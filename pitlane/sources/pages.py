@@ -56,6 +56,32 @@ def json_list(text: Column) -> Column:
     )
 
 
+def read_page_files(spark, path: str, root: str | None = None) -> DataFrame:
+    """Landed response files (one JSON body per file) as page rows.
+
+    Files are expected at ``<root>/<endpoint>/offset=<n>.json``; the endpoint is
+    the file's folder relative to ``root`` (default ``path``), the offset comes
+    from the file name, and the fetch time is the file's modification time. Each
+    file is read whole, so bodies keep their exact text.
+    """
+    base = (root or path).rstrip("/")
+    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    meta = files.select(
+        "value",
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+    )
+    rel = F.regexp_extract(F.col("file_path"), "^(?:file:)?/*" + base.lstrip("/") + "/(.*)/[^/]+$", 1)
+    offset = F.regexp_extract(F.col("file_path"), r"offset=([0-9]+)\.json$", 1).try_cast("int")
+    return meta.select(
+        F.xxhash64("file_path").alias("page_id"),
+        rel.alias("endpoint"),
+        F.coalesce(offset, F.lit(0)).alias("page_offset"),
+        F.col("modified").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Adds ``valid`` (the body is a JSON object) and ``mrdata`` (the envelope as a map)."""
     valid = F.json_object_keys("body").isNotNull()

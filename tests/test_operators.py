@@ -58,3 +58,13 @@ def test_expand_join_salted_equals_broadcast(spark):
     wide = sorted(tuple(r) for r in expand_join(many, few, ["year"], max_rows=1000).collect())
     salted = sorted(tuple(r) for r in expand_join(many, few, ["year"], max_rows=5, salt_buckets=4).collect())
     assert wide == salted and len(wide) == 100 * 14 + 100 * 13 + 100 * 13
+
+
+def test_change_flags_and_run_ids(spark):
+    from pitlane.operators import detect_changes, number_runs
+
+    df = spark.createDataFrame([(1, t, v) for t, v in enumerate("aabaa")] + [(2, 0, "x")], "k int, t int, v string")
+    order = [F.col("t")]
+    flags = [r["changed"] for r in detect_changes(df, ["k"], order, "v").where("k = 1").orderBy("t").collect()]
+    runs = [r["run_id"] for r in number_runs(df, ["k"], order, "v").where("k = 1").orderBy("t").collect()]
+    assert flags == [False, False, True, True, False] and runs == [0, 0, 1, 2, 2]

@@ -98,3 +98,16 @@ def test_same_round_of_two_seasons_gets_two_race_ids(spark):
     assert set(races) == {"2019/1", "2020/1"} and races["2019/1"] != races["2020/1"]
     drivers = ids.where("kind = 'driver'").collect()
     assert len(drivers) == 1
+
+
+def test_page_files_round_trip(spark, tmp_path):
+    from pitlane.sources.pages import read_page_files
+
+    race = {"season": "2020", "round": "4", "Results": [{"Driver": {"driverId": "a"}}]}
+    target = tmp_path / "pages" / "2020" / "4" / "results"
+    target.mkdir(parents=True)
+    (target / "offset=0.json").write_text(json.dumps({"MRData": {"RaceTable": {"Races": [race]}}}))
+    got = read_page_files(spark, str(tmp_path / "pages"))
+    row = got.first()
+    assert (row["endpoint"], row["page_offset"]) == ("2020/4/results", 0)
+    assert [r["driverid"] for r in flatten.flatten_results(got).collect()] == ["a"]
