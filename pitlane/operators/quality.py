@@ -137,7 +137,9 @@ def _filtered(df: DataFrame, rule: Rule) -> DataFrame:
     return df.where(F.expr(rule.where)) if rule.where else df
 
 
-def evaluate(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+def evaluate(
+    spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequence[Rule], fuse: bool = True
+) -> DataFrame:
     """Runs ``rules`` over ``tables`` and returns one report row per rule.
 
     Rules on a table missing from ``tables`` are reported as skipped.
@@ -176,8 +178,27 @@ def evaluate(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequen
         ]
         parts.append(counts.select(F.explode(F.array(*stacked)).alias("x")).select("x.*"))
 
+    # Relationship rules without a row filter are fused per child table: one scan,
+    # one left join per parent (to its distinct keys, marked), one aggregate.
+    fused = [r for r in live if r.kind == "relationship" and not r.where] if fuse else []
+    by_child: dict[str, list[Rule]] = {}
+    for r in fused:
+        by_child.setdefault(r.table, []).append(r)
+    for table, rrs in by_child.items():
+        df = tables[table]
+        aggs = []
+        for i, r in enumerate(rrs):
+            keys = tables[r.parent].select(F.col(r.parent_field or r.columns[0]).alias(f"__k{i}")).where(
+                F.col(f"__k{i}").isNotNull()
+            ).distinct().withColumn(f"__hit{i}", F.lit(True))
+            df = df.join(keys, F.col(r.columns[0]) == F.col(f"__k{i}"), "left")
+            aggs.append(count_where(F.col(r.columns[0]).isNotNull() & F.col(f"__hit{i}").isNull()).alias(f"r{i}"))
+        counts = df.agg(*aggs)
+        stacked = [F.struct(*meta(r), F.col(f"r{i}").cast("bigint").alias("failures")) for i, r in enumerate(rrs)]
+        parts.append(counts.select(F.explode(F.array(*stacked)).alias("x")).select("x.*"))
+
     for r in live:
-        if r.kind in row_kinds:
+        if r.kind in row_kinds or r in fused:
             continue
         df = _filtered(tables[r.table], r)
         if r.kind == "unique":

@@ -37,6 +37,7 @@ def upsert(
     """Merges ``batch`` into the store at ``store``; ``resolve`` picks the surviving rows."""
     incoming = batch.withColumn(BUCKET, bucket_of(keys, buckets))
     if table_exists(spark, store):
+        # At most ``buckets`` rows by construction, so the broadcast is bounded.
         touched = incoming.select(BUCKET).distinct()
         stored = spark.read.parquet(store).join(F.broadcast(touched), BUCKET, "left_semi")
         combined = stored.unionByName(incoming.select(*stored.columns))
