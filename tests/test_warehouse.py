@@ -73,3 +73,34 @@ def test_merge_in_any_split_equals_silver(spark):
         store = tempfile.mkdtemp(prefix="run-") + "/store"
         merged = incremental.merge_results_upsert(spark, store, list(reversed(loads)))
         assert_same_rows(merged.toPandas(), w.silver_results.toPandas())
+
+
+def test_refresh_handles_renamed_and_late_entering_drivers(spark):
+    from tests.builders import frame, race, result
+
+    early, late = "2024-01-01T00:00:00.000000", "2024-06-01T00:00:00.000000"
+    races = frame(spark, "races", [race(1, 2020, 1), race(2, 2021, 1), race(3, 2022, 1)])
+    drivers = frame(spark, "drivers", [
+        {"driverid": 1, "driverref": "one", "surname": "A", "_loaded_at": early},
+        {"driverid": 1, "driverref": "one", "surname": "B", "_loaded_at": late},
+        {"driverid": 2, "driverref": "two", "surname": "C", "_loaded_at": early},
+        {"driverid": 3, "driverref": "three", "surname": "D", "_loaded_at": early},
+    ])
+    results = frame(spark, "results", [
+        result(1, 1, number="5", points=10.0, _loaded_at=early),
+        result(2, 1, number="5", points=8.0, _loaded_at=early),
+        result(3, 1, number="6", points=6.0, _loaded_at=late),
+        result(1, 2, number="\\N", points=1.0, _loaded_at=early),
+        result(3, 2, number="9", points=2.0, _loaded_at=late),
+        result(2, 3, number="3", points=4.0, _loaded_at=early),
+    ])
+    status = frame(spark, "finish_status", [{"statusid": 1, "status": "Finished"}])
+    empty = {n: frame(spark, n, []) for n in ("qualifying", "lap_times", "pit_stops")}
+    raw = {"drivers": drivers, "races": races, "results": results, **empty,
+           "sprint_results": frame(spark, "results", [])}
+    seeds = {"finish_status": status}
+    path = tempfile.mkdtemp(prefix="run-") + "/mart"
+    refreshed = incremental.incremental_season_refresh(spark, path, raw, seeds, "2024-03-01T00:00:00.000000")
+    full = incremental.build_driver_season_stats(raw, seeds)
+    assert_same_rows(refreshed.toPandas(), full.select(*refreshed.columns).toPandas())
+    assert {(r["driver_id"], r["year"]) for r in refreshed.collect()} >= {(2, 2020), (1, 2020), (3, 2021)}
