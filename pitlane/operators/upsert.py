@@ -1,6 +1,8 @@
 """Upserting batches into a stored table, keyed and bucketed.
 
-The store is Parquet partitioned by ``_bucket = pmod(xxhash64(keys), buckets)``.
+The store is Parquet partitioned by ``_bucket = pmod(xxhash64(bucket_keys), buckets)``,
+where ``bucket_keys`` is a prefix of the key that new loads share (a race): a
+batch from a live race then rewrites one bucket, not the whole store.
 A batch touches only the buckets of its own keys: the stored rows of those
 buckets (found by partition pruning through a semi-join) are combined with the
 batch, resolved (e.g. newest load wins per key), materialized with
@@ -33,9 +35,14 @@ def upsert(
     keys: Sequence[str],
     resolve: Callable[[DataFrame], DataFrame],
     buckets: int = DEFAULT_BUCKETS,
+    bucket_keys: Sequence[str] | None = None,
 ) -> None:
-    """Merges ``batch`` into the store at ``store``; ``resolve`` picks the surviving rows."""
-    incoming = batch.withColumn(BUCKET, bucket_of(keys, buckets))
+    """Merges ``batch`` into the store at ``store``; ``resolve`` picks the surviving rows.
+
+    ``bucket_keys`` (default: all of ``keys``) must be a subset of ``keys`` so every
+    version of a key lands in the same bucket.
+    """
+    incoming = batch.withColumn(BUCKET, bucket_of(bucket_keys or keys, buckets))
     if table_exists(spark, store):
         # At most ``buckets`` rows by construction, so the broadcast is bounded.
         touched = incoming.select(BUCKET).distinct()

@@ -49,12 +49,13 @@ def run_upsert_stream(
     keys: Sequence[str],
     resolve: Callable[[DataFrame], DataFrame],
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    bucket_keys: Sequence[str] | None = None,
 ) -> None:
     """Processes everything available now, then stops; rerunning resumes from ``checkpoint``."""
 
     def apply(batch: DataFrame, _epoch: int) -> None:
         rows = prepare(batch) if prepare else batch
-        upsert(spark, store, rows, keys, resolve)
+        upsert(spark, store, rows, keys, resolve, bucket_keys=bucket_keys)
 
     query = (
         source.writeStream.foreachBatch(apply)
@@ -71,13 +72,15 @@ def _newest(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
 
 def stream_results_upsert(spark: SparkSession, results: DataFrame, store: str, checkpoint: str) -> DataFrame:
     """Keeps the cleaned results table current: upsert by (race, driver), newest load wins."""
-    run_upsert_stream(spark, results, store, checkpoint, silver.RESULT_KEYS, _newest(silver.RESULT_KEYS))
+    run_upsert_stream(spark, results, store, checkpoint, silver.RESULT_KEYS, _newest(silver.RESULT_KEYS),
+                      bucket_keys=["raceid"])
     return silver.clean_results(read_store(spark, store))
 
 
 def stream_lap_positions(spark: SparkSession, laps: DataFrame, store: str, checkpoint: str) -> DataFrame:
     """Live running order: per (race, driver) the latest lap seen, its position and laps seen."""
-    run_upsert_stream(spark, laps, store, checkpoint, silver.LAP_KEYS, _newest(silver.LAP_KEYS))
+    run_upsert_stream(spark, laps, store, checkpoint, silver.LAP_KEYS, _newest(silver.LAP_KEYS),
+                      bucket_keys=["raceid"])
     kept = read_store(spark, store)
     return kept.groupBy("raceid", "driverid").agg(
         F.max("lap").alias("last_lap"),
@@ -88,7 +91,8 @@ def stream_lap_positions(spark: SparkSession, laps: DataFrame, store: str, check
 
 def stream_pit_stop_counts(spark: SparkSession, stops: DataFrame, store: str, checkpoint: str) -> DataFrame:
     """Live stop counts per race: distinct (driver, stop) pairs, cars, and the latest stop lap."""
-    run_upsert_stream(spark, stops, store, checkpoint, silver.STOP_KEYS, _newest(silver.STOP_KEYS))
+    run_upsert_stream(spark, stops, store, checkpoint, silver.STOP_KEYS, _newest(silver.STOP_KEYS),
+                      bucket_keys=["raceid"])
     kept = read_store(spark, store)
     return kept.groupBy("raceid").agg(
         F.count(F.lit(1)).alias("stops"),
@@ -123,5 +127,6 @@ def _latest_fetch(rows: DataFrame) -> DataFrame:
 
 def stream_landed_results(spark: SparkSession, pages: DataFrame, store: str, checkpoint: str) -> DataFrame:
     """Result rows flattened as pages land; a later fetch of a page replaces its rows."""
-    run_upsert_stream(spark, pages, store, checkpoint, PAGE_KEY, _latest_fetch, prepare=_page_rows)
+    run_upsert_stream(spark, pages, store, checkpoint, PAGE_KEY, _latest_fetch, prepare=_page_rows,
+                      bucket_keys=["endpoint"])
     return read_store(spark, store).where(~F.col("__marker")).select(*RESULT_COLUMNS)
