@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.functions import NULL_TOKEN, lap_millis
-from pitlane.operators import count_where, deduplicate, total_order
+from pitlane.operators import count_where, total_order
 from pitlane.operators.joins import expand_join
 
 OUTLIER_FACTOR = 1.5

@@ -138,7 +138,7 @@ def silver_seasons(seasons: DataFrame) -> DataFrame:
     return d.select(F.col("year").cast("int").alias("year"), "url")
 
 
-def _result_core(d: DataFrame) -> list[Column]:
+def _result_core() -> list[Column]:
     return [
         F.col("resultid").cast("bigint").alias("result_id"),
         F.col("raceid").cast("bigint").alias("race_id"),
@@ -162,7 +162,7 @@ def silver_results(results: DataFrame) -> DataFrame:
 def clean_results(d: DataFrame) -> DataFrame:
     """The typed result columns of already de-duplicated raw result rows."""
     return d.select(
-        *_result_core(d),
+        *_result_core(),
         strict_int("position", "finish position").alias("finish_position"),
         null_sentinels("positiontext", (NULL_TOKEN,)).alias("result_code"),
         F.col("positionorder").cast("int").alias("finish_order"),
@@ -183,7 +183,7 @@ def silver_sprint_results(sprint_results: DataFrame) -> DataFrame:
     """As race results, but positions and points are read leniently; the team is kept."""
     d = deduplicate(sprint_results, ["raceid", "driverid"])
     return d.select(
-        *_result_core(d),
+        *_result_core(),
         int_or_null("position").alias("finish_position"),
         null_sentinels("positiontext", (NULL_TOKEN,)).alias("result_code"),
         F.col("positionorder").cast("int").alias("finish_order"),
