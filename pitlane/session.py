@@ -60,3 +60,42 @@ def shared_output_root(spark: SparkSession, job: str) -> str:
     base = ensure_checkpoint_dir(spark).rstrip("/")
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{base}/pitlane-output/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+# Bytes of input per initial shuffle partition; AQE coalesces small partitions and
+# splits skewed ones at runtime, so erring high on the count is cheap.
+BYTES_PER_SHUFFLE_PARTITION = 128 * 1024 * 1024
+SCAN_SPLIT_BYTES = 256 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total on-disk size of ``paths`` (file-system metadata only, no data read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        if fs.exists(hp):
+            total += fs.getContentSummary(hp).getLength()
+    return total
+
+
+def size_for_input(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """Sets shuffle width and scan split size for the input at ``paths``; returns the settings.
+
+    Compressed Parquet expands several times in memory, so one shuffle partition
+    per 128 MB on disk keeps each reduce task's share well inside executor memory
+    (sorts and aggregates spill beyond that). Never fewer than twice the cores.
+    """
+    size = input_bytes(spark, paths)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(2 * cores, -(-size // BYTES_PER_SHUFFLE_PARTITION))
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(SCAN_SPLIT_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(BYTES_PER_SHUFFLE_PARTITION),
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    return settings

@@ -37,3 +37,17 @@ def test_dedup_limits_rows_before_the_shuffle(spark):
 def test_number_history_window_is_split_by_season(spark):
     plan = physical(jobs.run_silver_number_stints(spark, data_dir("sf0.001")))
     assert "hashpartitioning(driver_id#" in plan and "__slice" in plan
+
+
+@pytest.mark.parametrize("name", READING)
+def test_every_window_is_partitioned(spark, name):
+    import re
+
+    plan = physical(getattr(jobs, f"run_{name}")(spark, data_dir("sf0.001")))
+    for line in plan.splitlines():
+        if not re.search(r"\bWindow \[", line):
+            continue
+        m = re.search(r"\bWindow \[.*?\], \[(.*?)\](?:, \[|\s*$)", line)
+        assert m, f"{name}: unrecognised window line {line.strip()[:120]}"
+        if m:
+            assert m.group(1).strip(), f"{name} has an unpartitioned window: {line.strip()[:120]}"

@@ -207,3 +207,31 @@ def test_race_timestamp(spark):
                                    race(2, 2024, 2, time="25:00:00"), race(3, 2024, 3, time="")])
     out = {r["race_id"]: r["race_timestamp"] for r in silver.silver_races(races).collect()}
     assert out == {1: datetime.datetime(2024, 3, 2, 15, 0), 2: None, 3: None}
+
+
+def test_stint_lengths_sum_to_numbered_results(spark):
+    from pyspark.sql import functions as F
+
+    from pitlane.plans.layers import Layers
+    from tests.support import data_dir
+
+    w = Layers(spark, data_dir("odd"))
+    numbered = w.silver_results.where(F.col("number").isNotNull() & ~F.col("number").isin("\\N", "")).join(
+        w.silver_races.select("race_id"), "race_id")
+    expected = {r["driver_id"]: r["count"] for r in numbered.groupBy("driver_id").count().collect()}
+    got = {r["driver_id"]: r["n"] for r in w.silver_number_stints.groupBy("driver_id").agg(
+        F.sum("race_count").alias("n")).collect()}
+    assert got == expected
+
+
+def test_mart_points_equal_fact_points(spark):
+    from pyspark.sql import functions as F
+
+    from pitlane.plans.layers import Layers
+    from tests.support import data_dir
+
+    w = Layers(spark, data_dir("odd"))
+    in_dim = w.fct_results.join(w.dim_drivers.select("driver_id"), "driver_id", "left_semi")
+    fact = in_dim.agg(F.sum("points")).first()[0]
+    mart = w.driver_season_stats.agg(F.sum("total_points")).first()[0]
+    assert mart == pytest.approx(fact)
