@@ -104,3 +104,29 @@ def test_refresh_handles_renamed_and_late_entering_drivers(spark):
     full = incremental.build_driver_season_stats(raw, seeds)
     assert_same_rows(refreshed.toPandas(), full.select(*refreshed.columns).toPandas())
     assert {(r["driver_id"], r["year"]) for r in refreshed.collect()} >= {(2, 2020), (1, 2020), (3, 2021)}
+
+
+def test_csv_landing_round_trip_keeps_null_empty_and_marker(spark):
+    from pitlane.plans import silver
+    from pitlane.sources.landing import write_raw
+    from pitlane.sources.tables import read_raw
+
+    results = spark.read.parquet(f"{data_dir('odd')}/results.parquet")
+    landing = tempfile.mkdtemp(prefix="run-") + "/landing"
+    write_raw(results, landing, "results")
+    back = read_raw(spark, f"{landing}/results", "csv", results.schema)
+    assert_same_rows(back.select(*results.columns).toPandas(), results.toPandas())
+    assert_same_rows(silver.silver_results(back).toPandas(), silver.silver_results(results).toPandas())
+
+
+def test_seed_from_csv_blank_cells_are_null(spark, tmp_path):
+    from pitlane.sources.tables import load_seed
+
+    path = tmp_path / "lineage.csv"
+    path.write_text(
+        "constructor_ref,team_lineage_id,root_team_name,lineage_sequence,rebrand_year_start,rebrand_year_end,"
+        "predecessor_lineage_id,succession_type,rebrand_notes\n"
+        "apex,apex_lineage,Apex,1,1990,,,,\n"
+    )
+    row = load_seed(spark, str(path), "team_lineage", fmt="csv").first()
+    assert row["lineage_sequence"] == 1 and row["rebrand_year_end"] is None and row["succession_type"] is None
