@@ -60,5 +60,8 @@ def upsert(
     )
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
+def read_store(spark: SparkSession, store: str, empty: DataFrame | None = None) -> DataFrame:
+    """The stored rows; before the first batch, ``empty`` (a frame with the row schema) or an error."""
+    if empty is not None and not table_exists(spark, store):
+        return empty.limit(0)
     return spark.read.parquet(store).drop(BUCKET)

@@ -16,7 +16,7 @@ from pitlane.session import shared_output_root
 from pitlane.sources import flatten, pages
 from pitlane.streaming import upserts
 from pitlane.sources.landing import discover_raw, write_raw
-from pitlane.sources.tables import FEED_TABLES, SEED_TABLES
+from pitlane.sources.tables import FEED_TABLES, SEED_TABLES, is_directory, table_path
 
 
 def run_silver_circuits(spark: SparkSession, root: str) -> DataFrame:
@@ -376,7 +376,11 @@ def _stream_paths(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """New files of a raw table: its folder of part files, or a single ``<name>.parquet`` file."""
     schema = Layers(spark, root).raw(name).schema
+    path = table_path(root, name)
+    if is_directory(spark, path):
+        return upserts.file_stream(spark, path, schema)
     return upserts.file_stream(spark, root, schema, pattern=f"{name}.parquet")
 
 

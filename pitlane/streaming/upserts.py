@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from pitlane.operators import deduplicate
 from pitlane.operators.upsert import read_store, upsert
+from pitlane.sources.tables import table_exists
 from pitlane.plans import silver
 from pitlane.sources import flatten as FL
 from pitlane.sources.pages import latest_valid_pages, parse_pages
@@ -66,6 +67,11 @@ def run_upsert_stream(
     query.awaitTermination()
 
 
+def _empty(spark: SparkSession, source: DataFrame) -> DataFrame:
+    """An empty frame with a stream's row schema."""
+    return spark.createDataFrame([], source.schema)
+
+
 def _newest(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: deduplicate(rows, keys)
 
@@ -74,14 +80,14 @@ def stream_results_upsert(spark: SparkSession, results: DataFrame, store: str, c
     """Keeps the cleaned results table current: upsert by (race, driver), newest load wins."""
     run_upsert_stream(spark, results, store, checkpoint, silver.RESULT_KEYS, _newest(silver.RESULT_KEYS),
                       bucket_keys=["raceid"])
-    return silver.clean_results(read_store(spark, store))
+    return silver.clean_results(read_store(spark, store, _empty(spark, results)))
 
 
 def stream_lap_positions(spark: SparkSession, laps: DataFrame, store: str, checkpoint: str) -> DataFrame:
     """Live running order: per (race, driver) the latest lap seen, its position and laps seen."""
     run_upsert_stream(spark, laps, store, checkpoint, silver.LAP_KEYS, _newest(silver.LAP_KEYS),
                       bucket_keys=["raceid"])
-    kept = read_store(spark, store)
+    kept = read_store(spark, store, _empty(spark, laps))
     return kept.groupBy("raceid", "driverid").agg(
         F.max("lap").alias("last_lap"),
         F.max_by("position", "lap").alias("position"),
@@ -93,7 +99,7 @@ def stream_pit_stop_counts(spark: SparkSession, stops: DataFrame, store: str, ch
     """Live stop counts per race: distinct (driver, stop) pairs, cars, and the latest stop lap."""
     run_upsert_stream(spark, stops, store, checkpoint, silver.STOP_KEYS, _newest(silver.STOP_KEYS),
                       bucket_keys=["raceid"])
-    kept = read_store(spark, store)
+    kept = read_store(spark, store, _empty(spark, stops))
     return kept.groupBy("raceid").agg(
         F.count(F.lit(1)).alias("stops"),
         F.count_distinct("driverid").alias("cars"),
@@ -129,4 +135,6 @@ def stream_landed_results(spark: SparkSession, pages: DataFrame, store: str, che
     """Result rows flattened as pages land; a later fetch of a page replaces its rows."""
     run_upsert_stream(spark, pages, store, checkpoint, PAGE_KEY, _latest_fetch, prepare=_page_rows,
                       bucket_keys=["endpoint"])
+    if not table_exists(spark, store):
+        return FL.flatten_results(spark.createDataFrame([], pages.schema))
     return read_store(spark, store).where(~F.col("__marker")).select(*RESULT_COLUMNS)
