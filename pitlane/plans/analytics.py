@@ -142,6 +142,9 @@ def _standings(results: DataFrame, races: DataFrame, who: str) -> DataFrame:
         "race_id",
         "inner",
     )
+    # One shuffle by (season, entrant) serves the per-round totals, the entrants and the
+    # running-total window below; a group holds one entrant's results of one season.
+    rr = rr.repartition("year", who)
     per_round = rr.groupBy("year", "round", who).agg(
         F.sum("points").alias("pts"), count_where(F.col("finish_order") == 1).alias("w")
     )
