@@ -78,11 +78,17 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
-    """One raw source, as Parquet or headered CSV (CSV keeps text such as ``\\N`` verbatim)."""
+    """One raw source, as Parquet or headered CSV.
+
+    CSV keeps text such as ``\\N`` verbatim; an empty unquoted field reads as NULL and a
+    quoted empty field as ``''``, the way the landing writer writes them.
+    """
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
+        # No null marker: the parser already reads an unquoted empty field as NULL, and the
+        # quoted empty field ("") the writer uses for '' then stays ''.
         reader = reader.option("header", True).option("escape", '"').option("nullValue", None)
     return reader.load(path)
 
