@@ -130,3 +130,22 @@ def test_seed_from_csv_blank_cells_are_null(spark, tmp_path):
     )
     row = load_seed(spark, str(path), "team_lineage", fmt="csv").first()
     assert row["lineage_sequence"] == 1 and row["rebrand_year_end"] is None and row["succession_type"] is None
+
+
+def test_pages_to_marts_across_seasons(spark):
+    from pitlane.functions import stable_id
+    from pitlane.plans import analytics, silver
+    from pitlane.sources import flatten
+    from pitlane.sources.landing import read_landed
+
+    pages = spark.read.parquet(f"{data_dir('sf0.01')}/api_pages.parquet")
+    landing = tempfile.mkdtemp(prefix="run-") + "/landing"
+    ingest.ingest_api_pages(spark, pages, landing, "2025-01-01T00:00:00.000000")
+    results = silver.silver_results(read_landed(spark, landing, "results"))
+    races = silver.silver_races(read_landed(spark, landing, "races"))
+    assert races.select("year").distinct().count() >= 2
+    careers = {r["driver_id"]: r["points"] for r in analytics.driver_career_totals(results, races).collect()}
+    flat = flatten.flatten_results(pages).groupBy(stable_id("driverid").alias("driver_id")).agg(
+        F.sum(F.col("points").cast("double")).alias("points"))
+    expected = {r["driver_id"]: r["points"] for r in flat.collect()}
+    assert careers == expected and len(careers) > 1
