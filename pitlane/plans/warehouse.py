@@ -100,10 +100,18 @@ def build_layers(
     seeds: Mapping[str, DataFrame],
     layers: Sequence[str] = LAYERS,
 ) -> dict[str, DataFrame]:
-    """Builds the chosen layers in dependency order; returns every table by name (read back)."""
+    """Builds the chosen layers in dependency order; returns every table by name (read back).
+
+    Every table is written after the tables it reads; independent tables are
+    written concurrently (seeds with bronze; the number history and driver
+    dimension alongside the other dimensions and the facts).
+    """
     t: dict[str, DataFrame] = {}
-    t.update(load_seeds(writer, seeds) if "seed" in layers else dict(seeds))
-    bronze = bronze_snapshot(writer, sources) if "bronze" in layers else dict(sources)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        seeds_done = pool.submit(load_seeds, writer, seeds) if "seed" in layers else None
+        bronze_done = pool.submit(bronze_snapshot, writer, sources) if "bronze" in layers else None
+        t.update(seeds_done.result() if seeds_done else dict(seeds))
+        bronze = bronze_done.result() if bronze_done else dict(sources)
     t.update({f"bronze_{k}": v for k, v in bronze.items()})
     if "silver" not in layers and "gold" not in layers:
         return t
@@ -115,27 +123,42 @@ def build_layers(
     s["silver_constructors"] = silver.silver_constructors(bronze["constructors"], t["team_lineage"])
     if "silver" in layers:
         s = writer.put_all("silver", s)
-    # Written in (driver, start date) order within each file: a driver's history reads back in order.
-    s["silver_number_stints"] = silver.silver_number_stints(s["silver_results"], s["silver_races"]).sortWithinPartitions(
-        "driver_id", "start_date"
-    )
-    if "silver" in layers:
-        s["silver_number_stints"] = writer.put("silver", "silver_number_stints", s["silver_number_stints"])
+
+    def drivers_branch() -> dict[str, DataFrame]:
+        # Written in (driver, start date) order within each file: a history reads back in order.
+        stints = silver.silver_number_stints(s["silver_results"], s["silver_races"]).sortWithinPartitions(
+            "driver_id", "start_date"
+        )
+        if "silver" in layers:
+            stints = writer.put("silver", "silver_number_stints", stints)
+        out = {"silver_number_stints": stints}
+        if "gold" in layers:
+            out["dim_drivers"] = writer.put(
+                "gold", "dim_drivers", gold.dim_drivers(s["silver_drivers"], stints, bronze["races"])
+            )
+        return out
+
+    def other_gold() -> dict[str, DataFrame]:
+        if "gold" not in layers:
+            return {}
+        return writer.put_all("gold", {
+            "dim_circuits": gold.dim_circuits(s["silver_circuits"]),
+            "dim_constructors": gold.dim_constructors(s["silver_constructors"]),
+            "dim_races": gold.dim_races(s["silver_races"]),
+            "fct_results": gold.fct_results(s["silver_results"], s["silver_races"], t["finish_status"]),
+            "fct_qualifying": gold.fct_qualifying(s["silver_qualifying"], s["silver_races"], s["silver_results"]),
+            "fct_lap_times": gold.fct_lap_times(s["silver_lap_times"], s["silver_races"], s["silver_results"]),
+            "fct_pit_stops": gold.fct_pit_stops(s["silver_pit_stops"], s["silver_races"], s["silver_results"]),
+        })
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        drivers_done, gold_done = pool.submit(drivers_branch), pool.submit(other_gold)
+        d, g = drivers_done.result(), gold_done.result()
+    s["silver_number_stints"] = d.pop("silver_number_stints")
     t.update(s)
     if "gold" not in layers:
         return t
-
-    g: dict[str, DataFrame] = {
-        "dim_circuits": gold.dim_circuits(s["silver_circuits"]),
-        "dim_constructors": gold.dim_constructors(s["silver_constructors"]),
-        "dim_drivers": gold.dim_drivers(s["silver_drivers"], s["silver_number_stints"], bronze["races"]),
-        "dim_races": gold.dim_races(s["silver_races"]),
-        "fct_results": gold.fct_results(s["silver_results"], s["silver_races"], t["finish_status"]),
-        "fct_qualifying": gold.fct_qualifying(s["silver_qualifying"], s["silver_races"], s["silver_results"]),
-        "fct_lap_times": gold.fct_lap_times(s["silver_lap_times"], s["silver_races"], s["silver_results"]),
-        "fct_pit_stops": gold.fct_pit_stops(s["silver_pit_stops"], s["silver_races"], s["silver_results"]),
-    }
-    g = writer.put_all("gold", g)
+    g.update(d)
     g.update(writer.put_all("gold", {
         "driver_season_stats": marts.driver_season_stats(
             g["dim_drivers"], g["fct_results"], g["fct_qualifying"], g["dim_races"]),
