@@ -17,8 +17,8 @@ SEASON_PAGE = "^[^/]+/{kind}$"
 RACE_PAGE = "^[^/]+/[^/]+/{kind}$"
 
 
-def _records(pages: DataFrame, pattern: str) -> DataFrame:
-    recs = page_records(pages.where(F.col("endpoint").rlike(pattern)))
+def _records(pages: DataFrame, pattern: str, latest: bool = False) -> DataFrame:
+    recs = page_records(pages.where(F.col("endpoint").rlike(pattern)), latest)
     return recs.withColumn("rec", json_map(F.col("record")))
 
 
@@ -44,8 +44,8 @@ def _endpoint_season() -> Column:
     return F.element_at(F.split(F.col("endpoint"), "/"), 1)
 
 
-def flatten_circuits(pages: DataFrame, keep_endpoint: bool = False) -> DataFrame:
-    r = _records(pages, "^circuits$")
+def flatten_circuits(pages: DataFrame, keep_endpoint: bool = False, latest: bool = False) -> DataFrame:
+    r = _records(pages, "^circuits$", latest)
     m = F.col("rec")
 
     def coord(path: str, type_name: str) -> Column:
@@ -65,8 +65,8 @@ def flatten_circuits(pages: DataFrame, keep_endpoint: bool = False) -> DataFrame
     ], keep_endpoint))
 
 
-def flatten_constructors(pages: DataFrame, keep_endpoint: bool = False) -> DataFrame:
-    r = _records(pages, SEASON_PAGE.format(kind="constructors"))
+def flatten_constructors(pages: DataFrame, keep_endpoint: bool = False, latest: bool = False) -> DataFrame:
+    r = _records(pages, SEASON_PAGE.format(kind="constructors"), latest)
     m = F.col("rec")
     return r.select(*_keep([
         _endpoint_season().alias("season"),
@@ -78,8 +78,8 @@ def flatten_constructors(pages: DataFrame, keep_endpoint: bool = False) -> DataF
     ], keep_endpoint))
 
 
-def flatten_drivers(pages: DataFrame, keep_endpoint: bool = False) -> DataFrame:
-    r = _records(pages, SEASON_PAGE.format(kind="drivers"))
+def flatten_drivers(pages: DataFrame, keep_endpoint: bool = False, latest: bool = False) -> DataFrame:
+    r = _records(pages, SEASON_PAGE.format(kind="drivers"), latest)
     m = F.col("rec")
     return r.select(*_keep([
         _endpoint_season().alias("season"),
@@ -105,8 +105,8 @@ SESSIONS = (
 )
 
 
-def flatten_races(pages: DataFrame, keep_endpoint: bool = False) -> DataFrame:
-    r = _records(pages, SEASON_PAGE.format(kind="races"))
+def flatten_races(pages: DataFrame, keep_endpoint: bool = False, latest: bool = False) -> DataFrame:
+    r = _records(pages, SEASON_PAGE.format(kind="races"), latest)
     m = F.col("rec")
     cols = [
         _txt(m, "round", "").alias("raceid"),
@@ -124,16 +124,16 @@ def flatten_races(pages: DataFrame, keep_endpoint: bool = False) -> DataFrame:
     return r.select(*_keep(cols, keep_endpoint))
 
 
-def seasons_of(pages: DataFrame) -> DataFrame:
+def seasons_of(pages: DataFrame, latest: bool = False) -> DataFrame:
     """Season records (``{season}/seasons`` pages): year and reference url, as text."""
-    r = _records(pages, SEASON_PAGE.format(kind="seasons"))
+    r = _records(pages, SEASON_PAGE.format(kind="seasons"), latest)
     m = F.col("rec")
     return r.select(_txt(m, "season").alias("year"), _txt(m, "url").alias("url"), "fetched_at")
 
 
-def _race_items(pages: DataFrame, kind: str, items: Column) -> DataFrame:
+def _race_items(pages: DataFrame, kind: str, items: Column, latest: bool = False) -> DataFrame:
     """One row per item of a per-race list, with the enclosing race's season and round."""
-    r = _records(pages, RACE_PAGE.format(kind=kind))
+    r = _records(pages, RACE_PAGE.format(kind=kind), latest)
     m = F.col("rec")
     return r.select(
         *PAGE_COLUMNS,
@@ -169,21 +169,21 @@ def _result_rows(rows: DataFrame, keep_endpoint: bool) -> DataFrame:
     ], keep_endpoint))
 
 
-def flatten_results(pages: DataFrame, keep_endpoint: bool = False) -> DataFrame:
-    return _result_rows(_race_items(pages, "results", member(F.col("rec"), "Results")), keep_endpoint)
+def flatten_results(pages: DataFrame, keep_endpoint: bool = False, latest: bool = False) -> DataFrame:
+    return _result_rows(_race_items(pages, "results", member(F.col("rec"), "Results"), latest), keep_endpoint)
 
 
-def flatten_sprint_results(pages: DataFrame, keep_endpoint: bool = False) -> DataFrame:
+def flatten_sprint_results(pages: DataFrame, keep_endpoint: bool = False, latest: bool = False) -> DataFrame:
     """Items are ``SprintResults``, or ``Results`` only when ``SprintResults`` is absent."""
     m = F.col("rec")
     sprint = member(m, "SprintResults")
     has_sprint = F.array_contains(F.map_keys(m), F.lit("SprintResults"))
     items = F.when(has_sprint, sprint).otherwise(member(m, "Results"))
-    return _result_rows(_race_items(pages, "sprint", items), keep_endpoint)
+    return _result_rows(_race_items(pages, "sprint", items, latest), keep_endpoint)
 
 
-def flatten_qualifying(pages: DataFrame, keep_endpoint: bool = False) -> DataFrame:
-    rows = _race_items(pages, "qualifying", member(F.col("rec"), "QualifyingResults"))
+def flatten_qualifying(pages: DataFrame, keep_endpoint: bool = False, latest: bool = False) -> DataFrame:
+    rows = _race_items(pages, "qualifying", member(F.col("rec"), "QualifyingResults"), latest)
     it = F.col("it")
     return rows.select(*_keep([
         "season",
@@ -199,8 +199,8 @@ def flatten_qualifying(pages: DataFrame, keep_endpoint: bool = False) -> DataFra
     ], keep_endpoint))
 
 
-def flatten_pit_stops(pages: DataFrame, keep_endpoint: bool = False) -> DataFrame:
-    rows = _race_items(pages, "pitstops", member(F.col("rec"), "PitStops"))
+def flatten_pit_stops(pages: DataFrame, keep_endpoint: bool = False, latest: bool = False) -> DataFrame:
+    rows = _race_items(pages, "pitstops", member(F.col("rec"), "PitStops"), latest)
     it = F.col("it")
     return rows.select(*_keep([
         "season",
@@ -214,9 +214,9 @@ def flatten_pit_stops(pages: DataFrame, keep_endpoint: bool = False) -> DataFram
     ], keep_endpoint))
 
 
-def flatten_lap_times(pages: DataFrame, keep_endpoint: bool = False) -> DataFrame:
+def flatten_lap_times(pages: DataFrame, keep_endpoint: bool = False, latest: bool = False) -> DataFrame:
     """One row per timing; the lap number falls back to the enclosing lap's ``number``."""
-    laps = _race_items(pages, "laps", member(F.col("rec"), "Laps"))
+    laps = _race_items(pages, "laps", member(F.col("rec"), "Laps"), latest)
     timings = laps.select(
         *PAGE_COLUMNS,
         "season",

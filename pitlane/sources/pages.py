@@ -172,9 +172,13 @@ def unwrap_envelope(pages: DataFrame) -> DataFrame:
     return p.select("page_id", "endpoint", "list_name", F.coalesce(record_count(F.col("list_text")), F.lit(0)).cast("bigint").alias("record_count"))
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row per record of each latest valid page: endpoint, offset, fetch time, record JSON."""
-    p = page_lists(latest_valid_pages(pages))
+def page_records(pages: DataFrame, latest: bool = False) -> DataFrame:
+    """One row per record of each latest valid page: endpoint, offset, fetch time, record JSON.
+
+    With ``latest`` the pages are already the latest valid fetches (see
+    ``latest_valid_pages``), so they are only parsed, not de-duplicated again.
+    """
+    p = page_lists(parse_pages(pages) if latest else latest_valid_pages(pages))
     return p.select(
         "page_id", "endpoint", "page_offset", "fetched_at",
         F.explode(json_list(F.col("list_text"))).alias("record"),
