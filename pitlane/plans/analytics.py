@@ -317,7 +317,9 @@ def approx_heavy_hitter_drivers(laps: DataFrame, min_share: float = HEAVY_HITTER
     driver per map task), which is exact and cheaper than a sketch here.
     """
     counts = laps.groupBy("driver_id").agg(F.count(F.lit(1)).cast("double").alias("approx_laps"))
-    total = laps.agg(F.count(F.lit(1)).cast("double")).scalar()
+    # The total comes from the per-driver counts (one row per driver), so the laps are
+    # de-duplicated and counted once: the subquery reuses the same aggregation exchange.
+    total = counts.agg(F.sum("approx_laps")).scalar()
     return counts.withColumn("share", F.col("approx_laps") / total).where(F.col("share") >= F.lit(min_share))
 
 
