@@ -21,7 +21,7 @@ from pitlane.operators.upsert import read_store, upsert
 from pitlane.sources.tables import table_exists
 from pitlane.plans import silver
 from pitlane.sources import flatten as FL
-from pitlane.sources.pages import latest_valid_pages, parse_pages
+from pitlane.sources.pages import latest_valid_pages
 
 RESULT_COLUMNS = [
     "season", "round", "resultid", "driverid", "constructorid", "number", "grid", "position", "positiontext",
@@ -114,7 +114,7 @@ def _page_rows(batch: DataFrame) -> DataFrame:
     """
     pages = latest_valid_pages(batch).drop("valid", "mrdata")
     rows = FL.flatten_results(pages, keep_endpoint=True).withColumn("__marker", F.lit(False))
-    marked = parse_pages(pages).select(
+    marked = pages.select(
         *[F.lit(None).cast("string").alias(c) for c in RESULT_COLUMNS],
         *FL.PAGE_COLUMNS,
         F.lit(True).alias("__marker"),
