@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.sources.tables import table_exists
+from pitlane.session import ensure_checkpoint_dir
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
@@ -42,6 +43,7 @@ def upsert(
     ``bucket_keys`` (default: all of ``keys``) must be a subset of ``keys`` so every
     version of a key lands in the same bucket.
     """
+    ensure_checkpoint_dir(spark)
     incoming = batch.withColumn(BUCKET, bucket_of(bucket_keys or keys, buckets))
     if table_exists(spark, store):
         # At most ``buckets`` rows by construction, so the broadcast is bounded.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pitlane.functions import NULL_TOKEN, lap_millis
 from pitlane.operators import count_where, total_order
 from pitlane.operators.joins import expand_join
+from pitlane.session import ensure_checkpoint_dir
 
 OUTLIER_FACTOR = 1.5
 HEAVY_HITTER_SHARE = 0.01
@@ -341,6 +342,7 @@ def lineage_chain_roots(lineage: DataFrame, max_steps: int | None = None) -> Dat
     many steps as there are lineages; a walk still moving after that is on (or
     enters) a cycle and gets a NULL root and depth.
     """
+    ensure_checkpoint_dir(lineage.sparkSession)
     links = lineage.groupBy("team_lineage_id").agg(F.min("predecessor_lineage_id").alias("pred"))
     links = links.checkpoint()
     steps = max_steps if max_steps is not None else links.count()

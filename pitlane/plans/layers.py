@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.plans import gold, marts, silver
 from pitlane.sources.tables import load_seed, read_table, table_path
+from pitlane.session import ensure_checkpoint_dir
 
 
 class Layers:
@@ -24,6 +25,7 @@ class Layers:
         self.spark = spark
         self.root = root
         self.reuse = reuse
+        ensure_checkpoint_dir(spark)
 
     def _shared(self, df: DataFrame) -> DataFrame:
         return df.checkpoint() if self.reuse else df
