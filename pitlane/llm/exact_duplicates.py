@@ -79,3 +79,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     return named.join(groups, ["n_blocks", "name"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of equal texts, that with the smallest doc_id."""
+    kept = exact_duplicates(docs).where("kept").groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).count().checkpoint()
+    text = F.sha2(normalised(F.col("text")), 256)
+    rows = docs.withColumn("_text", text).join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_sha")))
+    if kept.where("count > 1").take(1):
+        rows = rows.dropDuplicates(["_id", "_sha"])
+    return rows.select(*docs.columns)

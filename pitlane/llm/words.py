@@ -14,11 +14,15 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
 _is_space = np.zeros(256, dtype=bool)
 _is_space[[0x20, *range(0x09, 0x0E)]] = True
+#: Every ASCII character but letters and digits, for words without the signs around them.
+SIGNS = np.arange(256) < 128
+SIGNS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -68,6 +72,13 @@ def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((prefix[ends] - prefix[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def span_codes(prefix: np.ndarray, starts: np.ndarray, length: int, buckets: int) -> np.ndarray:
+    """Bucket of each span of ``length`` bytes; quicker than ``span_hashes`` and good enough to spread n-grams."""
+    _, down = _powers_to(len(prefix))
+    spread = (prefix[starts + length] - prefix[starts]) * down[starts] * np.uint64(0xD6E8FEB86659FD93)
+    return ((spread >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
 def text_buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all ``texts`` end to end, and the offset of each; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -82,20 +93,22 @@ def text_buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
 
 
 def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``limit`` bytes each; a longer text gets a range of its own."""
+    """Row ranges of up to ``limit`` bytes and ``SLICE_ROWS`` rows; a longer text gets a range of its own."""
     first, n = 0, len(offsets) - 1
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1)
-        yield first, min(last, n)
-        first = min(last, n)
+        last = min(last, first + SLICE_ROWS, n)
+        yield first, last
+        first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _is_space) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word in ``data``, and where each text's words begin in that list.
 
     A word never runs over from one text to the next, even without white space between them.
+    ``breaks`` tells for each byte whether it ends a word.
     """
-    inner = ~_is_space[data]
+    inner = ~breaks[data]
     starts_at = inner.copy()
     starts_at[1:] &= ~inner[:-1]
     ends_at = inner.copy()
@@ -108,13 +121,13 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(ends_at) + 1, np.searchsorted(starts, offsets)
 
 
-def hashed_words(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def hashed_words(texts: pa.Array | pa.ChunkedArray, breaks: np.ndarray = _is_space) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Per slice of rows: first row, last row (exclusive), the hash of every word, and each row's bounds in that list."""
     data, offsets = text_buffers(texts)
     for first, last in slices(offsets):
         part = data[offsets[first] : offsets[last]]
         bounds = offsets[first : last + 1] - offsets[first]
-        starts, ends, rows = word_spans(part, bounds)
+        starts, ends, rows = word_spans(part, bounds, breaks)
         yield first, last, span_hashes(prefix_hashes(part), starts, ends), rows
 
 
