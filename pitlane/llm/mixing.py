@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlane.operators.joins import bounded_broadcast
 from pitlane.session import ensure_checkpoint_dir
 
 WEIGHTS = (1, 2, 3)
@@ -60,7 +61,7 @@ def source_rates(sizes: DataFrame) -> DataFrame:
     more = [
         F.sum(F.when(_drawn(F.lit(d)) < F.col("rate") - F.floor("rate"), F.col("size")).otherwise(0)).alias(f"d{d}") for d in range(DRAWS)
     ]
-    taken = sizes.join(rates.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).groupBy("source").agg(*more)
+    taken = sizes.join(bounded_broadcast(rates.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of"))).groupBy("source").agg(*more)
     missing = F.col("target") - F.floor("rate") * F.col("source_size")
     off = F.least(*[F.struct(F.abs(F.col(f"d{d}") - missing).alias("off"), F.lit(d).alias("draw")) for d in range(DRAWS)])
     chosen = taken.withColumnRenamed("source", "of").join(rates, F.col("source").eqNullSafe(F.col("of")))
@@ -81,7 +82,8 @@ def repetitions(docs: DataFrame) -> DataFrame:
         F.col("source").alias("_source"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"), "rate", "draw"
     )
     rates = rates.select("_source", "_source_size", "_target", F.col("rate").alias("_rate"), F.col("draw").alias("_draw"))
-    joined = docs.withColumn("_size", size).join(rates, F.col("source").cast("string").eqNullSafe(F.col("_source")))
+    # One row a source: as a broadcast, it spares the texts a move that would put a large source into one task.
+    joined = docs.withColumn("_size", size).join(bounded_broadcast(rates), F.col("source").cast("string").eqNullSafe(F.col("_source")))
     once_more = (_drawn(F.col("_draw")) < F.col("_rate") - F.floor("_rate")).cast("int")
     return joined.withColumn("_copies", (F.floor("_rate") + once_more).cast("int")).drop("_source", "_rate", "_draw")
 
