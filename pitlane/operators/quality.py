@@ -179,20 +179,22 @@ def evaluate(
         parts.append(counts.select(F.explode(F.array(*stacked)).alias("x")).select("x.*"))
 
     # Relationship rules without a row filter are fused per child table: one scan,
-    # one left join per parent (to its distinct keys, marked), one aggregate.
+    # its rows counted per combination of keys, and only these counts joined to each parent.
     fused = [r for r in live if r.kind == "relationship" and not r.where] if fuse else []
     by_child: dict[str, list[Rule]] = {}
     for r in fused:
         by_child.setdefault(r.table, []).append(r)
     for table, rrs in by_child.items():
-        df = tables[table]
+        columns = list(dict.fromkeys(r.columns[0] for r in rrs))
+        df = tables[table].groupBy(*columns).agg(F.count("*").alias("__rows"))
         aggs = []
         for i, r in enumerate(rrs):
             keys = tables[r.parent].select(F.col(r.parent_field or r.columns[0]).alias(f"__k{i}")).where(
                 F.col(f"__k{i}").isNotNull()
             ).distinct().withColumn(f"__hit{i}", F.lit(True))
             df = df.join(keys, F.col(r.columns[0]) == F.col(f"__k{i}"), "left")
-            aggs.append(count_where(F.col(r.columns[0]).isNotNull() & F.col(f"__hit{i}").isNull()).alias(f"r{i}"))
+            orphan = F.col(r.columns[0]).isNotNull() & F.col(f"__hit{i}").isNull()
+            aggs.append(F.coalesce(F.sum(F.when(orphan, F.col("__rows"))), F.lit(0)).alias(f"r{i}"))
         counts = df.agg(*aggs)
         stacked = [F.struct(*meta(r), F.col(f"r{i}").cast("bigint").alias("failures")) for i, r in enumerate(rrs)]
         parts.append(counts.select(F.explode(F.array(*stacked)).alias("x")).select("x.*"))

@@ -4,7 +4,7 @@ The store is Parquet partitioned by ``_bucket = pmod(xxhash64(bucket_keys), buck
 where ``bucket_keys`` is a prefix of the key that new loads share (a race): a
 batch from a live race then rewrites one bucket, not the whole store.
 A batch touches only the buckets of its own keys: the stored rows of those
-buckets (found by partition pruning through a semi-join) are combined with the
+buckets (found by partition pruning) are combined with the
 batch, resolved (e.g. newest load wins per key), materialized with
 ``checkpoint()`` and written back with dynamic partition overwrite. Untouched
 buckets are never rewritten, and re-applying a batch gives the same store, so
@@ -46,9 +46,9 @@ def upsert(
     ensure_checkpoint_dir(spark)
     incoming = batch.withColumn(BUCKET, bucket_of(bucket_keys or keys, buckets))
     if table_exists(spark, store):
-        # At most ``buckets`` rows by construction, so the broadcast is bounded.
-        touched = incoming.select(BUCKET).distinct()
-        stored = spark.read.parquet(store).join(F.broadcast(touched), BUCKET, "left_semi")
+        # At most ``buckets`` numbers by construction. As literals they prune the scan, in streaming batches too.
+        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
+        stored = spark.read.parquet(store).where(F.col(BUCKET).isin(touched))
         combined = stored.unionByName(incoming.select(*stored.columns))
     else:
         combined = incoming

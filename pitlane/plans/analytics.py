@@ -131,27 +131,27 @@ def circuit_lap_records(laps: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-def _standings(results: DataFrame, races: DataFrame, who: str) -> DataFrame:
+def _standings(results: DataFrame, races: DataFrame, who: str, scheduled: bool) -> DataFrame:
     """Cumulative season points, wins and position of each ``who`` after every race.
 
+    ``scheduled`` keeps races without results, after which the table stands as before.
+
     Per-round totals are accumulated with one running window per (season, ``who``);
     the rows "after race R" are generated only for entrants who had already scored
     a result that season, then filled from the running totals. No range join.
     """
-    rr = results.where(F.col(who).isNotNull()).join(
-        races.where(F.col("year").isNotNull() & F.col("round").isNotNull()).select("race_id", "year", "round"),
-        "race_id",
-        "inner",
-    )
+    after = races.where(F.col("year").isNotNull() & F.col("round").isNotNull()).select("race_id", "year", "round")
+    rr = results.where(F.col(who).isNotNull()).join(after, "race_id", "inner")
     # One shuffle by (season, entrant) serves the per-round totals, the entrants and the
     # running-total window below; a group holds one entrant's results of one season.
     rr = rr.repartition("year", who)
     per_round = rr.groupBy("year", "round", who).agg(
         F.sum("points").alias("pts"), count_where(F.col("finish_order") == 1).alias("w")
     )
-    after = rr.select("race_id", "year", "round").distinct()
     entered = per_round.groupBy("year", who).agg(F.min("round").alias("first_round"))
     grid = expand_join(entered, after, ["year"]).where(F.col("first_round") <= F.col("round"))
+    if not scheduled:
+        grid = grid.join(results.where(F.col(who).isNotNull()).select("race_id").distinct(), "race_id", "left_semi")
     rows = grid.select(
         "race_id", "year", "round", who,
         F.lit(None).cast("double").alias("pts"), F.lit(None).cast("bigint").alias("w"), F.lit(1).alias("__grid"),
@@ -175,11 +175,13 @@ def _standings(results: DataFrame, races: DataFrame, who: str) -> DataFrame:
 
 
 def driver_standings_from_results(results: DataFrame, races: DataFrame) -> DataFrame:
-    return _standings(results, races, "driver_id")
+    """The drivers' table after every race that has results."""
+    return _standings(results, races, "driver_id", scheduled=False)
 
 
 def constructor_standings_from_results(results: DataFrame, races: DataFrame) -> DataFrame:
-    return _standings(results, races, "constructor_id")
+    """The teams' table after every race of the calendar, scheduled ones included."""
+    return _standings(results, races, "constructor_id", scheduled=True)
 
 
 def car_number_conflicts(results: DataFrame) -> DataFrame:
@@ -335,45 +337,39 @@ def team_lineage_season_stats(constructor_season: DataFrame) -> DataFrame:
     )
 
 
-def lineage_chain_roots(lineage: DataFrame, max_steps: int | None = None) -> DataFrame:
+def lineage_chain_roots(lineage: DataFrame) -> DataFrame:
     """Follows predecessor links from every lineage to its original root.
 
-    The walk advances all lineages one link per step with a join, for at most as
-    many steps as there are lineages; a walk still moving after that is on (or
-    enters) a cycle and gets a NULL root and depth.
+    Every step joins each lineage's farthest known ancestor with that one's own, which doubles the
+    distance covered, so the longest chain takes about log2 of its length in steps. What has not ended once
+    the distance exceeds the number of lineages is on a cycle, or leads into one, and gets a NULL root and depth.
+    A predecessor that names no lineage is the root, marked as dangling.
     """
     ensure_checkpoint_dir(lineage.sparkSession)
-    links = lineage.groupBy("team_lineage_id").agg(F.min("predecessor_lineage_id").alias("pred"))
-    links = links.checkpoint()
-    steps = max_steps if max_steps is not None else links.count()
-    state = links.select(
-        "team_lineage_id",
-        F.col("team_lineage_id").alias("cur"),
-        F.col("pred").alias("next"),
-        F.lit(0).alias("depth"),
-        F.lit(False).alias("dangling"),
+    links = lineage.groupBy(F.col("team_lineage_id").alias("id")).agg(F.min("predecessor_lineage_id").alias("pred"))
+    links = links.where(F.col("id").isNotNull()).checkpoint()
+    missing = links.select(F.col("pred").alias("id")).where(F.col("id").isNotNull()).distinct().join(links, "id", "left_anti")
+    far = links.select(
+        "id",
+        F.coalesce("pred", "id").alias("ancestor"),
+        F.col("pred").isNotNull().cast("bigint").alias("depth"),
         F.col("pred").isNull().alias("done"),
-    )
-    step_links = links.select(F.col("team_lineage_id").alias("__id"), F.col("pred").alias("__pred"))
-    for i in range(int(steps)):
-        moved = state.join(step_links, state["next"] == step_links["__id"], "left")
-        advance = ~F.col("done")
-        known = F.col("__id").isNotNull()
-        state = moved.select(
-            "team_lineage_id",
-            F.when(advance, F.col("next")).otherwise(F.col("cur")).alias("cur"),
-            F.when(advance & known, F.col("__pred")).otherwise(F.lit(None)).alias("next"),
-            F.when(advance, F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"),
-            F.when(advance, ~known).otherwise(F.col("dangling")).alias("dangling"),
-            (F.col("done") | ~known | F.col("__pred").isNull()).alias("done"),
+        F.lit(False).alias("dangling"),
+    ).unionByName(
+        missing.select("id", F.col("id").alias("ancestor"), F.lit(0).cast("bigint").alias("depth"), F.lit(True).alias("done"), F.lit(True).alias("dangling"))
+    ).checkpoint()
+    for _ in range(links.count().bit_length() + 1):
+        if far.where(~F.col("done")).isEmpty():
+            break
+        onward = far.select(
+            F.col("id").alias("ancestor"), F.col("ancestor").alias("next"), F.col("depth").alias("more"), F.col("done").alias("ends"), F.col("dangling").alias("lost")
         )
-        if i % 4 == 3:
-            state = state.checkpoint()
-            if state.where(~F.col("done")).limit(1).count() == 0:
-                break
-    return state.select(
-        "team_lineage_id",
-        F.when(F.col("done"), F.col("cur")).alias("root_lineage_id"),
+        far = far.join(onward, "ancestor").select(
+            "id", F.col("next").alias("ancestor"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("done"), F.col("lost").alias("dangling")
+        ).checkpoint()
+    return far.join(links, "id", "left_semi").select(
+        F.col("id").alias("team_lineage_id"),
+        F.when(F.col("done"), F.col("ancestor")).alias("root_lineage_id"),
         F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"),
         (F.col("done") & F.col("dangling")).alias("dangling"),
     )

@@ -36,12 +36,12 @@ def raw_missing_ids(spark: SparkSession, raw: Mapping[str, DataFrame]) -> DataFr
 def fact_orphan_keys(facts: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
     """Per fact and key column: rows and distinct values with no row in the key's dimension.
 
-    Each fact is scanned once: it is left-joined to the distinct keys of each
-    dimension (marked), then one aggregate counts all four columns.
+    Each fact is scanned once and its rows are counted per combination of keys. Only these counts are
+    left-joined to the distinct keys of each dimension (marked), then one aggregate counts all four columns.
     """
     parts = []
     for fact_name, fact in facts.items():
-        df = fact
+        df = fact.groupBy(*R.FACT_KEYS).agg(F.count("*").alias("__rows"))
         for col, (dim_name, field_name) in R.FACT_KEYS.items():
             keys = dims[dim_name].select(F.col(field_name).alias(f"__{col}_key")).where(
                 F.col(f"__{col}_key").isNotNull()
@@ -51,7 +51,7 @@ def fact_orphan_keys(facts: Mapping[str, DataFrame], dims: Mapping[str, DataFram
         for col in R.FACT_KEYS:
             orphan = F.col(col).isNotNull() & F.col(f"__{col}_hit").isNull()
             aggs += [
-                count_where(orphan).alias(f"{col}__rows"),
+                F.coalesce(F.sum(F.when(orphan, F.col("__rows"))), F.lit(0)).alias(f"{col}__rows"),
                 F.count_distinct(F.when(orphan, F.col(col))).alias(f"{col}__keys"),
             ]
         counts = df.agg(*aggs)

@@ -4,7 +4,7 @@ WITH rr AS (
     FROM silver_results r JOIN silver_races c ON r.race_id = c.race_id
     WHERE c.year IS NOT NULL AND c.round IS NOT NULL AND r.constructor_id IS NOT NULL
 ),
-after_race AS (SELECT DISTINCT race_id, year, round FROM rr),
+after_race AS (SELECT race_id, year, round FROM silver_races WHERE year IS NOT NULL AND round IS NOT NULL),
 totals AS (
     SELECT a.race_id, a.year, a.round, rr.constructor_id, sum(rr.points) AS points,
            count(CASE WHEN rr.finish_order = 1 THEN 1 END) AS wins

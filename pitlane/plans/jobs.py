@@ -232,10 +232,18 @@ def run_bronze_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return writer.report().select("table_name", "row_count")
 
 
-def build_warehouse_tables(spark: SparkSession, root: str) -> tuple[LayerWriter, dict[str, DataFrame]]:
-    """Builds every layer from the raw tables under ``root`` into a new shared folder."""
+def build_warehouse_tables(
+    spark: SparkSession, root: str, championship: bool = False
+) -> tuple[LayerWriter, dict[str, DataFrame]]:
+    """Builds every layer from the raw tables under ``root`` into a new shared folder.
+
+    ``championship`` adds the season list, team results and both championship tables where they exist.
+    """
     writer = _writer(spark, "warehouse")
-    tables = warehouse.build_layers(writer, _sources(spark, root), _seeds(spark, root))
+    sources = _sources(spark, root)
+    if not championship:
+        sources = {name: sources[name] for name in FEED_TABLES}
+    tables = warehouse.build_layers(writer, sources, _seeds(spark, root))
     return writer, tables
 
 
@@ -245,7 +253,7 @@ def run_build_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    _writer_, tables = build_warehouse_tables(spark, root)
+    _writer_, tables = build_warehouse_tables(spark, root, championship=True)
     return checks.quality_report(spark, tables)
 
 
@@ -348,6 +356,18 @@ def run_silver_seasons(spark: SparkSession, root: str) -> DataFrame:
     return silver.silver_seasons(seasons)
 
 
+def run_silver_constructor_results(spark: SparkSession, root: str) -> DataFrame:
+    return silver.silver_constructor_results(Layers(spark, root).raw("constructor_results"))
+
+
+def run_silver_driver_standings(spark: SparkSession, root: str) -> DataFrame:
+    return silver.silver_driver_standings(Layers(spark, root).raw("driver_standings"))
+
+
+def run_silver_constructor_standings(spark: SparkSession, root: str) -> DataFrame:
+    return silver.silver_constructor_standings(Layers(spark, root).raw("constructor_standings"))
+
+
 # Incremental maintenance.
 
 

@@ -83,8 +83,9 @@ def read_page_files(spark, path: str, root: str | None = None) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Adds ``valid`` (the body is a JSON object) and ``mrdata`` (the envelope as a map)."""
-    valid = F.json_object_keys("body").isNotNull()
+    """Adds ``valid`` (the body is one JSON object, nothing after it) and ``mrdata`` (the envelope as a map)."""
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    valid = F.json_object_keys("body").isNotNull() & F.coalesce(alone, F.lit(False))
     mrdata = F.when(valid, json_map(F.get_json_object("body", "$.MRData")))
     return pages.withColumn("valid", valid).withColumn("mrdata", mrdata)
 

@@ -106,6 +106,26 @@ def test_refresh_handles_renamed_and_late_entering_drivers(spark):
     assert {(r["driver_id"], r["year"]) for r in refreshed.collect()} >= {(2, 2020), (1, 2020), (3, 2021)}
 
 
+def test_refresh_forgets_seasons_that_lose_their_rows(spark):
+    """A race row that arrives after its result, and a race that a later load moves to another season."""
+    from tests.builders import frame, race, result
+
+    early, late = "2024-01-01T00:00:00.000000", "2024-06-01T00:00:00.000000"
+    raw = {n: frame(spark, n, []) for n in ("qualifying", "lap_times", "pit_stops")} | {
+        "sprint_results": frame(spark, "results", []),
+        "drivers": frame(spark, "drivers", [{"driverid": 1, "driverref": "one", "surname": "A", "_loaded_at": early}]),
+        "races": frame(spark, "races", [
+            race(1, 2020, 1, _loaded_at=early), race(2, 2021, 1, _loaded_at=late),
+            race(3, 2019, 1, _loaded_at=early), race(3, 2022, 1, _loaded_at=late),
+        ]),
+        "results": frame(spark, "results", [result(i, 1, points=p, _loaded_at=early) for i, p in ((1, 10.0), (2, 8.0), (3, 6.0))]),
+    }
+    seeds = {"finish_status": frame(spark, "finish_status", [{"statusid": 1, "status": "Finished"}])}
+    path = tempfile.mkdtemp(prefix="run-") + "/mart"
+    refreshed = incremental.incremental_season_refresh(spark, path, raw, seeds, "2024-03-01T00:00:00.000000")
+    assert sorted((r["year"], r["total_points"]) for r in refreshed.collect()) == [(2020, 10.0), (2021, 8.0), (2022, 6.0)]
+
+
 def test_csv_landing_round_trip_keeps_null_empty_and_marker(spark):
     from pitlane.plans import silver
     from pitlane.sources.landing import write_raw
