@@ -45,6 +45,22 @@ def subword_shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out / np.maximum(out.sum(axis=1, keepdims=True), 1)
 
 
+class SparseShares:
+    """Rows of ``subword_shares`` that keep only the buckets that occur; indexing gives dense rows."""
+
+    def __init__(self, buckets: list[bytes], shares: list[bytes]):
+        self.buckets = np.frombuffer(b"".join(buckets), np.uint16)
+        self.shares = np.frombuffer(b"".join(shares), np.float32)
+        self.bounds = np.concatenate([[0], np.cumsum([len(s) // 4 for s in shares])]).astype(np.int64)
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(rows), BUCKETS), np.float32)
+        for i, row in enumerate(rows):
+            span = slice(self.bounds[row], self.bounds[row + 1])
+            out[i, self.buckets[span]] = self.shares[span]
+        return out
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     top = np.exp(scores - scores.max(axis=1, keepdims=True))
     return top / top.sum(axis=1, keepdims=True)
@@ -60,11 +76,14 @@ class LanguageModel:
     sharpness: float = 1.0
     least_score: float = 0.0
 
+    def scores(self, shares: np.ndarray) -> np.ndarray:
+        return shares @ self.bucket_scores + self.bias
+
     def probabilities(self, shares: np.ndarray) -> np.ndarray:
-        return softmax(self.sharpness * (shares @ self.bucket_scores + self.bias))
+        return softmax(self.sharpness * self.scores(shares))
 
 
-def fit_language_model(shares: np.ndarray, labels: list[str], epochs: int = 60, seed: int = 7) -> LanguageModel:
+def fit_language_model(shares: SparseShares, labels: list[str], epochs: int = 60, seed: int = 7) -> LanguageModel:
     """Trains on ``shares``; a fifth of the rows is set aside to calibrate the probabilities and the rejection."""
     languages, wanted = np.unique(labels, return_inverse=True)
     rng = np.random.default_rng(seed)
@@ -89,12 +108,12 @@ def fit_language_model(shares: np.ndarray, labels: list[str], epochs: int = 60,
     model = LanguageModel([str(x) for x in languages], scale * (embeddings @ layer), bias)
     if len(aside):
         right = wanted[aside]
+        scores = np.concatenate([model.scores(shares[part]) for part in np.array_split(aside, len(aside) // 256 + 1)])
         loss = {}
         for sharpness in 2.0 ** np.arange(-3, 4):
-            model.sharpness = float(sharpness)
-            loss[sharpness] = -np.log(model.probabilities(shares[aside])[np.arange(len(aside)), right] + 1e-9).mean()
+            loss[sharpness] = -np.log(softmax(sharpness * scores)[np.arange(len(aside)), right] + 1e-9).mean()
         model.sharpness = float(min(loss, key=loss.get))
-        p = model.probabilities(shares[aside])
+        p = softmax(model.sharpness * scores)
         best = np.argsort(-p.max(axis=1))
         wrong = np.cumsum(p.argmax(axis=1)[best] != right[best]) / np.arange(1, len(best) + 1)
         fine = np.flatnonzero(wrong <= ACCEPTED_ERROR)
@@ -110,18 +129,26 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             text = data[offsets[i] : offsets[i + 1]]
             middle = len(text) // 2
             pieces = (text, text[middle : middle + 60], text[middle : middle + 12], text[:8])
-            shown = [subword_shares(x, np.array([0, len(x)])).tobytes() for x in pieces]
-            yield pa.RecordBatch.from_arrays([pa.array([batch.column("label")[i].as_py()] * len(shown)), pa.array(shown, pa.binary())], ["label", "shares"])
+            shares = [subword_shares(x, np.array([0, len(x)]))[0] for x in pieces]
+            found = [np.flatnonzero(x) for x in shares]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([batch.column("label")[i].as_py()] * len(pieces)),
+                    pa.array([f.astype(np.uint16).tobytes() for f in found], pa.binary()),
+                    pa.array([x[f].tobytes() for x, f in zip(shares, found, strict=True)], pa.binary()),
+                ],
+                ["label", "buckets", "shares"],
+            )
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
     """A model of the languages in ``docs(doc_id, text, lang)``, from a bounded sample of rows for each."""
     sample = labelled_sample(docs.select("doc_id", F.col("lang").alias("label")), SAMPLE_PER_LANGUAGE)
-    rows = with_texts(sample, docs.where("text IS NOT NULL")).mapInArrow(_training_rows, "label string, shares binary").toPandas()
+    rows = with_texts(sample, docs.where("text IS NOT NULL")).mapInArrow(_training_rows, "label string, buckets binary, shares binary").toPandas()
     if rows.empty:
         return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32))
-    rows = rows.sort_values(["label", "shares"])
-    return fit_language_model(np.frombuffer(b"".join(rows["shares"]), np.float32).reshape(-1, BUCKETS), rows["label"].tolist())
+    rows = rows.sort_values(["label", "buckets", "shares"])
+    return fit_language_model(SparseShares(rows["buckets"].tolist(), rows["shares"].tolist()), rows["label"].tolist())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
