@@ -33,6 +33,32 @@ def raw_missing_ids(spark: SparkSession, raw: Mapping[str, DataFrame]) -> DataFr
     )
 
 
+#: Points further apart than this differ.
+POINTS_TOLERANCE = 0.001
+
+
+def team_points_reconciliation(published: DataFrame, results: DataFrame) -> DataFrame:
+    """Races where a team's published points differ from those its cars earned, or where one side is missing.
+
+    ``published`` are the cleaned team points per race. NULL points add 0; rows without a team are left out.
+    """
+
+    def total(rows: DataFrame, name: str) -> DataFrame:
+        points = F.sum(F.coalesce("points", F.lit(0.0))).alias(name)
+        return rows.where("constructor_id IS NOT NULL").groupBy("race_id", "constructor_id").agg(points)
+
+    both = total(published, "published_points").join(total(results, "earned_points"), ["race_id", "constructor_id"], "full")
+    difference = F.col("published_points") - F.col("earned_points")
+    issue = (
+        F.when(F.col("published_points").isNull(), "not_published")
+        .when(F.col("earned_points").isNull(), "no_result")
+        .when(F.abs(difference) > POINTS_TOLERANCE, "different")
+    )
+    return both.select(
+        "race_id", "constructor_id", issue.alias("issue"), "published_points", "earned_points", difference.alias("difference")
+    ).where("issue IS NOT NULL")
+
+
 def fact_orphan_keys(facts: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
     """Per fact and key column: rows and distinct values with no row in the key's dimension.
 

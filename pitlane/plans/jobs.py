@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlane.plans import analytics, checks, incremental, ingest, silver, warehouse
+from pitlane.plans import analytics, checks, driver_details, driver_ranking, incremental, ingest, race_pace, silver, warehouse
 from pitlane.plans.layers import Layers
 from pitlane.plans.warehouse import LayerWriter
 from pitlane.session import shared_output_root
 from pitlane.sources import flatten, pages
 from pitlane.streaming import upserts
 from pitlane.sources.landing import discover_raw, write_raw
-from pitlane.sources.tables import FEED_TABLES, SEED_TABLES, is_directory, table_path
+from pitlane.sources.tables import FEED_TABLES, OPTIONAL_TABLES, SEED_TABLES, is_directory, table_path
 
 
 def run_silver_circuits(spark: SparkSession, root: str) -> DataFrame:
@@ -435,3 +435,41 @@ def run_discover_raw_tables(spark: SparkSession, root: str) -> DataFrame:
 def run_sprint_season_stats(spark: SparkSession, root: str) -> DataFrame:
     w = Layers(spark, root)
     return analytics.sprint_season_stats(w.silver_sprint_results, w.silver_races)
+
+
+def run_lap_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return race_pace.lap_consistency(Layers(spark, root).silver_lap_times)
+
+
+def run_race_stint_pace(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return race_pace.race_stint_pace(w.silver_lap_times, w.silver_pit_stops)
+
+
+def run_pit_stop_delta_by_team(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return race_pace.pit_stop_delta_by_team(w.silver_pit_stops, w.silver_results, w.silver_races)
+
+
+def run_team_points_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return checks.team_points_reconciliation(silver.silver_constructor_results(w.raw("constructor_results")), w.silver_results)
+
+
+def run_driver_detail_history(spark: SparkSession, root: str) -> DataFrame:
+    return driver_details.driver_detail_history(Layers(spark, root).raw("drivers"))
+
+
+def run_driver_ranking_by_teammates(spark: SparkSession, root: str) -> DataFrame:
+    return driver_ranking.driver_ranking_by_teammates(Layers(spark, root).silver_results)
+
+
+def run_add_championship_tables(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    writer = LayerWriter(spark, shared_output_root(spark, "warehouse"))
+    return warehouse.add_championship_tables(writer, {name: w.raw(name) for name in OPTIONAL_TABLES})
+
+
+def run_season_stats_from_pages(spark: SparkSession, root: str) -> DataFrame:
+    landing = shared_output_root(spark, "landing")
+    return incremental.season_stats_from_pages(spark, _pages(spark, root), Layers(spark, root).seed("finish_status"), landing)

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitlane.operators.quality import evaluate
 from pitlane.plans import gold, marts, silver
+from pitlane.plans.rules import bronze_rules
 from pitlane.sources.landing import spread
 from pitlane.sources.tables import FEED_TABLES, OPTIONAL_TABLES, write_layer
 
@@ -169,6 +172,20 @@ def build_layers(
     return t
 
 
+def add_championship_tables(writer: LayerWriter, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Adds the season list, team results and both championship tables to a warehouse and checks their raw copies.
+
+    ``sources`` holds these raw tables by name. Only their bronze and silver tables are written. Returns one
+    row per declared rule with its failures and status.
+    """
+    bronze = bronze_snapshot(writer, sources)
+    built = {name: (fn, source) for name, (fn, source) in SILVER_FROM_SOURCE.items() if source in bronze}
+    writer.put_all("silver", {name: fn(bronze[source]) for name, (fn, source) in built.items()})
+    declared = [replace(rule, table=rule.table.removeprefix("bronze_")) for rule in bronze_rules()]
+    report = evaluate(writer.spark, bronze, [rule for rule in declared if rule.table in bronze])
+    return report.select("table_name", F.col("columns").alias("column_name"), F.col("kind").alias("rule"), "severity", "failures", "status")
+
+
 def raw_sources(spark: SparkSession, root: str, reader) -> dict[str, DataFrame]:
     """The feed tables plus whichever optional sources exist under ``root``."""
     from pitlane.sources.tables import table_exists, table_path

@@ -82,6 +82,22 @@ def read_page_files(spark, path: str, root: str | None = None) -> DataFrame:
     )
 
 
+SAVED_PAGE = "value string, endpoint string, page_offset int, fetched_at string, page_id bigint"
+SAVED_PAGE_FOLDERS = ("endpoint", "page_offset", "fetched_at", "page_id")
+
+
+def read_saved_pages(spark, root: str) -> DataFrame:
+    """Response files whose folders tell what they hold, as page rows.
+
+    The folders are ``endpoint=<e>/page_offset=<n>/fetched_at=<yyyy-MM-dd HH:mm:ss[.f]>/page_id=<id>``, with
+    characters that a folder cannot hold written as ``%`` codes. A filter on the endpoint reads only its files.
+    """
+    files = spark.read.schema(SAVED_PAGE).option("wholetext", True).text(root)
+    return files.select(
+        "page_id", "endpoint", "page_offset", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), F.col("value").alias("body")
+    )
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Adds ``valid`` (the body is one JSON object, nothing after it) and ``mrdata`` (the envelope as a map)."""
     alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1

@@ -54,6 +54,28 @@ SEED_SCHEMAS = {
 }
 
 
+# Types of the raw columns that are not text, and what differs by table.
+TYPED_COLUMNS = {
+    "bigint": (
+        "circuitid", "constructorid", "driverid", "raceid", "resultid", "qualifyid", "statusid",
+    ),
+    "int": ("alt", "year", "round", "grid", "positionorder", "laps", "lap", "stop", "race_round"),
+    "double": ("lat", "lng", "points"),
+    "date": ("dob", "date"),
+}
+TABLE_TYPES = {
+    "qualifying": {"number": "int", "position": "int"},
+    "lap_times": {"position": "int", "milliseconds": "int"},
+    "pit_stops": {"milliseconds": "int"},
+}
+
+
+def typed_table(df: DataFrame, name: str) -> DataFrame:
+    """Landed text columns of the feed table ``name`` with the table's types; unreadable text becomes NULL."""
+    types = {c: t for t, columns in TYPED_COLUMNS.items() for c in columns} | TABLE_TYPES.get(name, {})
+    return df.select(*[df[c].cast("string").try_cast(types[c]).alias(c) if c in types else df[c] for c in df.columns])
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import json
 
-from pitlane.plans import ingest
+from pitlane.plans import incremental, ingest
 from pitlane.sources import flatten, pages
 from tests.builders import frame
 
@@ -111,3 +111,46 @@ def test_page_files_round_trip(spark, tmp_path):
     row = got.first()
     assert (row["endpoint"], row["page_offset"]) == ("2020/4/results", 0)
     assert [r["driverid"] for r in flatten.flatten_results(got).collect()] == ["a"]
+
+
+def season_pages():
+    def results(pid, year, rnd, *drivers, **kw):
+        cars = [{"Driver": {"driverId": d}, "Constructor": {"constructorId": "t"}, "position": str(i + 1), "points": str(10 - i), "grid": "1", "number": "7"} for i, d in enumerate(drivers)]
+        return race_page(pid, f"{year}/{rnd}/results", [{"season": year, "round": rnd, "Results": cars}], **kw)
+
+    out = [page(1, "circuits", {"CircuitTable": {"Circuits": [{"circuitId": "x"}]}})]
+    for i, year in enumerate(("2019", "2020")):
+        out += [
+            page(10 + i, f"{year}/drivers", {"DriverTable": {"Drivers": [{"driverId": "a"}, {"driverId": "b"}]}}),
+            race_page(20 + i, f"{year}/races", [{"season": year, "round": r, "date": f"{year}-0{r}-01", "Circuit": {"circuitId": "x"}} for r in "12"]),
+            results(30 + i, year, "1", "a", "b"),
+            results(40 + i, year, "2", "b", "a", "c"),
+        ]
+    return out
+
+
+def test_one_season_or_round_lands_alone(spark, tmp_path):
+    data = frame(spark, "api_pages", season_pages())
+    assert ingest.latest_season(data) == "2020"
+    whole = {tuple(r) for r in ingest.ingest_api_pages(spark, data, str(tmp_path / "all")).collect()}
+    season = {tuple(r) for r in ingest.ingest_api_pages(spark, data, str(tmp_path / "all"), season="2020").collect()}
+    assert season == {r for r in whole if r[1] in ("", "2020")}
+    one = {tuple(r) for r in ingest.ingest_api_pages(spark, data, str(tmp_path / "one"), season="2020", race_round=2).collect()}
+    assert one == {r for r in season if r[2] in (0, 2)}
+
+
+def test_saved_response_files_read_back_as_pages(spark, tmp_path):
+    data = frame(spark, "api_pages", season_pages())
+    rows = data.selectExpr("body", "endpoint", "page_offset", "string(fetched_at) AS fetched_at", "page_id")
+    rows.write.partitionBy(*pages.SAVED_PAGE_FOLDERS).text(str(tmp_path / "saved"))
+    got = pages.read_saved_pages(spark, str(tmp_path / "saved")).collect()
+    assert {(r.page_id, r.endpoint, r.page_offset, r.fetched_at, r.body.strip()) for r in got} == {tuple(r) for r in data.collect()}
+
+
+def test_season_statistics_from_pages(spark, tmp_path):
+    statuses = frame(spark, "finish_status", [{"statusid": 1, "status": "Finished"}])
+    got = incremental.season_stats_from_pages(spark, frame(spark, "api_pages", season_pages()), statuses, str(tmp_path / "landing"))
+    found = {(r.driver_ref, r.year): (r.total_races, r.total_points, r.finish_rate) for r in got.collect()}
+    assert found == {(d, y): (2, 19.0, 0.0) for d in "ab" for y in (2019, 2020)}
+    none = incremental.season_stats_from_pages(spark, frame(spark, "api_pages", []), statuses, str(tmp_path / "none"))
+    assert none.count() == 0 and none.columns == got.columns
