@@ -148,6 +148,21 @@ def shingles(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndar
     return out, out_bounds
 
 
+def run_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each row's runs of ``width`` words, and each row's bounds in that list; a row with fewer words has none. The cost does not grow with ``width``."""
+    prefix = word_prefix(words)
+    sizes = np.maximum(np.diff(bounds) - width + 1, 0)
+    out_bounds = np.concatenate([[0], np.cumsum(sizes)])
+    starts = np.repeat(bounds[:-1] - out_bounds[:-1], sizes) + np.arange(out_bounds[-1])
+    return span_hashes(prefix, starts, starts + width), out_bounds
+
+
+def word_prefix(words: np.ndarray) -> np.ndarray:
+    """Running polynomial hash of word hashes, for ``span_hashes`` over words."""
+    up, _ = _powers_to(len(words) + 1)
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)], dtype=np.uint64)])
+
+
 def distinct_per_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's distinct values in ascending order, and the rows' new bounds."""
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
