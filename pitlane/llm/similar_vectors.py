@@ -4,8 +4,9 @@ A first neighbour graph comes from several sorted orders of random-projection co
 vector introduces its neighbours to one another (the neighbours-of-neighbours join), and the best
 ones stay in bounded lists, until no more close pairs turn up. A list that fills up with close
 neighbours is enlarged to everything its group holds: groups of connected lists are compared in
-full, block by block. At last the links of a fixed set of vectors are recounted against all
-vectors, and the search runs again with longer lists if any is missing.
+full, block by block. At last the links of a sample of vectors are recounted against all
+vectors. If any is missing, the search runs again with longer lists and more sorted orders, from
+new projections, since a pair without common neighbours can only be met there.
 """
 
 from __future__ import annotations
@@ -29,8 +30,11 @@ ROUNDS = 6
 MARGIN = 0.25
 #: Vectors that one task compares at a time.
 CELL_VECTORS = 4096
-#: Vectors whose links are recounted against all others.
+#: Vectors whose links are recounted against all others: at least so many, and more until as many have links, up to the most.
 AUDITED = 256
+MOST_AUDITED = 16384
+#: Searches, each adding to what the ones before have met, until one passes the recount.
+SEARCHES = 6
 
 #: The search works on vectors of one byte a component and may be off by this much; links are confirmed in double precision.
 COARSE = 0.02
@@ -65,22 +69,25 @@ def _unit_rows(coarse: list[bytes]) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each order, the sides of random planes that a vector lies on, as one number."""
-    for batch in batches:
-        dims = batch.column("dims").to_numpy()
-        for size in np.unique(dims):
-            part = batch.filter(pa.array(dims == size))
-            units = np.frombuffer(b"".join(part.column("unit").to_pylist()), np.float64).reshape(-1, size)
-            coarse = pa.array([v.tobytes() for v in _coarse(units)], pa.binary())
-            rng = np.random.default_rng(int(size))
-            for tree in range(ORDERS):
-                sides = units @ rng.normal(size=(size, 48)) > 0
-                code = sides @ (1 << np.arange(47, -1, -1, dtype=np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("vec_id"), part.column("dims"), pa.array(np.full(len(code), tree, np.int32)), pa.array(code), coarse],
-                    ["vec_id", "dims", "tree", "code", "coarse"],
-                )
+def _codes(search: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each order, the sides of random planes that a vector lies on, as one number."""
+        for batch in batches:
+            dims = batch.column("dims").to_numpy()
+            for size in np.unique(dims):
+                part = batch.filter(pa.array(dims == size))
+                units = np.frombuffer(b"".join(part.column("unit").to_pylist()), np.float64).reshape(-1, size)
+                coarse = pa.array([v.tobytes() for v in _coarse(units)], pa.binary())
+                rng = np.random.default_rng([int(size), search])
+                for tree in range(ORDERS):
+                    sides = units @ rng.normal(size=(size, 48)) > 0
+                    code = sides @ (1 << np.arange(47, -1, -1, dtype=np.int64))
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("vec_id"), part.column("dims"), pa.array(np.full(len(code), tree, np.int32)), pa.array(code), coarse],
+                        ["vec_id", "dims", "tree", "code", "coarse"],
+                    )
+
+    return run
 
 
 def _both_ways(a: np.ndarray, b: np.ndarray, likeness: np.ndarray) -> dict[str, np.ndarray]:
@@ -128,11 +135,15 @@ def _closest(pairs: DataFrame, by: str, most: int) -> DataFrame:
     return pairs.withColumn("_place", place).where(F.col("_place") <= most).drop("_place")
 
 
-def neighbour_links(units: DataFrame, threshold: float, most: int = LIST) -> DataFrame:
-    """Pairs ``a, b`` of about ``threshold`` or more that the search has met, enough of them to tie each group together."""
+def neighbour_links(units: DataFrame, threshold: float, most: int = LIST, search: int = 0, before: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a, b`` of about ``threshold`` or more that the search has met, enough of them to tie each group together.
+
+    Also returns the first graph. Each number of ``search`` has projections of its own; the graph ``before`` is added to theirs.
+    """
     floor, threshold = threshold - MARGIN, threshold - COARSE
-    ordered = units.mapInArrow(_codes, _CODES).repartitionByRange("tree", "dims", "code", "vec_id").sortWithinPartitions("tree", "dims", "code", "vec_id")
-    met = ordered.mapInArrow(_first_lists(floor), "a long, b long, likeness double").distinct().checkpoint()
+    ordered = units.mapInArrow(_codes(search), _CODES).repartitionByRange("tree", "dims", "code", "vec_id").sortWithinPartitions("tree", "dims", "code", "vec_id")
+    met = ordered.mapInArrow(_first_lists(floor), "a long, b long, likeness double")
+    met = (met if before is None else met.unionByName(before)).groupBy("a", "b").agg(F.max("likeness").alias("likeness")).checkpoint()
     links = met.where(F.col("likeness") >= threshold).select("a", "b")
     lists, found = _closest(met, "a", most).checkpoint(), 0
     for _ in range(ROUNDS):
@@ -146,7 +157,7 @@ def neighbour_links(units: DataFrame, threshold: float, most: int = LIST) -> Dat
         merged = lists.unionByName(new).groupBy("a", "b").agg(F.max("likeness").alias("likeness"))
         lists = _closest(merged, "a", most).checkpoint()
         links = links.unionByName(lists.where(F.col("likeness") >= threshold).select("a", "b"))
-    return links
+    return links, met
 
 
 def _compared(threshold: float):
@@ -193,12 +204,29 @@ def _recounted(asked: pd.DataFrame, threshold: float):
                 if not part.num_rows:
                     continue
                 units = np.frombuffer(b"".join(part.column("unit").to_pylist()), np.float64).reshape(-1, size)
-                near = (wanted @ units.T >= threshold) & (ids[:, None] != part.column("vec_id").to_numpy()[None])
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near @ part.column("copies").to_numpy())], ["vec_id", "n"])
+                others, copies = part.column("vec_id").to_numpy(), part.column("copies").to_numpy()
+                for start in range(0, len(ids), 256):
+                    rows = slice(start, start + 256)
+                    near = (wanted[rows] @ units.T >= threshold) & (ids[rows][:, None] != others[None])
+                    n = near @ copies
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[rows][n > 0]), pa.array(n[n > 0])], ["vec_id", "n"])
 
     return run
 
 
+def _audit(units: DataFrame, threshold: float) -> dict[int, int]:
+    """True number of links of each vector in a sample that has any; the sample grows until enough of them do."""
+    size = AUDITED
+    while True:
+        asked = units.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).toPandas()
+        if not len(asked):
+            return {}
+        truth = dict(units.mapInArrow(_recounted(asked, threshold), "vec_id long, n long").groupBy("vec_id").agg(F.sum("n")).collect())
+        if len(truth) >= AUDITED or len(asked) < size or size >= MOST_AUDITED:
+            return truth
+        size *= 4
+
+
 def similar_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Links the rows of ``vectors(vec_id, embedding, ...)`` whose cosine is ``threshold`` or more.
 
@@ -206,27 +234,29 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     directly, and the smallest vec_id in reach over links, whose row is the one to keep. A null, empty or
     zero vector, or one with null or non-finite components, links with nothing; nor do vectors of different
     lengths. Equal vectors are compared once and counted as often as they occur. Rows that repeat a vec_id
-    share its links; a row without vec_id stays alone with a null component.
+    share its links; a row without vec_id stays alone with a null component. Raises ``RuntimeError`` if
+    links of the recounted sample are still missing after the last search.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     every = rows.mapInArrow(_units, "vec_id long, dims int, unit binary").dropDuplicates(["vec_id", "unit"]).checkpoint()
     classes = every.groupBy("dims", "unit").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies")).checkpoint()
     units = classes.select(F.col("class_id").alias("vec_id"), "dims", "unit", "copies")
-    asked = units.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).toPandas()
-    truth = dict(units.mapInArrow(_recounted(asked, threshold), "vec_id long, n long").groupBy("vec_id").agg(F.sum("n")).collect()) if len(asked) else {}
-    most = LIST
-    while True:
-        groups = connected_components(neighbour_links(units, threshold, most))
+    truth, graph = _audit(units, threshold), None
+    for search in range(SEARCHES):
+        links, graph = neighbour_links(units, threshold, LIST << search, search, graph)
+        groups = connected_components(links)
         members = groups.select(F.col("node").alias("vec_id"), "component_id")
         members = members.unionByName(groups.select(F.col("component_id").alias("vec_id"), "component_id").distinct())
         cells = with_cells(members.join(units, "vec_id").withColumn("one", F.lit(1)), "component_id", "vec_id", "one", CELL_VECTORS)
         met = cells.groupBy("component_id", "cell", "dims").applyInPandas(_compared(threshold), "a long, b long, n long").checkpoint()
         counts = met.groupBy(F.col("a").alias("class_id")).agg(F.sum("n").alias("n"))
-        found = dict(counts.where(F.col("class_id").isin([int(i) for i in asked["vec_id"]])).collect()) if len(asked) else {}
-        if all(found.get(i, 0) >= n for i, n in truth.items()) or most > 16 * LIST:
+        found = dict(counts.where(F.col("class_id").isin(list(truth))).collect()) if truth else {}
+        missed = sum(max(0, n - found.get(i, 0)) for i, n in truth.items())
+        if not missed:
             break
-        most *= 2
+    else:
+        raise RuntimeError(f"{missed} of {sum(truth.values())} recounted links are still missing after {SEARCHES} searches")
 
     named = every.join(classes, ["dims", "unit"]).join(counts, "class_id", "left")
     linked = named.groupBy("vec_id").agg(F.sum(F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"))
