@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitlane.llm import exact_duplicates, language, mixing, near_duplicates, packing, personal_data, quality, repeated_passages, similar_vectors, toxicity
+from pitlane.llm import exact_duplicates, fill_in_middle, language, mixing, near_duplicates, packing, personal_data, quality, repeated_passages, similar_vectors, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +60,10 @@ def group_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def group_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of each embedding by cosine of 0.9 or more."""
     return similar_vectors.similar_vectors(_table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def cut_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for training to fill in its middle, with hashes of the example and of the text rebuilt from it."""
+    examples = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return examples.withColumns({"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}).drop("output")
