@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pitlane.sources.snapshots import read_snapshot, replace_table
+
 # The nine datasets landed by the feed, in landing order.
 FEED_TABLES = (
     "circuits",
@@ -130,8 +132,18 @@ def load_seed(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -
     return df.select(*cols)
 
 
+def layer_path(root: str, layer: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{layer}/{name}"
+
+
 def write_layer(df: DataFrame, root: str, layer: str, name: str) -> str:
-    """Fully replaces the Parquet table ``layer/name`` under ``root``; returns its path."""
-    path = f"{root.rstrip('/')}/{layer}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Fully replaces the table ``layer/name`` under ``root``; returns the folder of its new rows.
+
+    If the write fails, the table keeps its old rows (see ``sources.snapshots``).
+    """
+    return replace_table(df, layer_path(root, layer, name))
+
+
+def read_layer(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
+    """The present rows of the table ``layer/name`` under ``root``."""
+    return read_snapshot(spark, layer_path(root, layer, name))

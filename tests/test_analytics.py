@@ -64,7 +64,7 @@ def test_upsert_reads_only_the_buckets_it_touches(spark):
         read.append(rows)
         return rows.groupBy("id", "_bucket").agg({"v": "max"}).withColumnRenamed("max(v)", "v")
 
-    upsert(spark, store, spark.range(100).selectExpr("id", "1 v"), ["id"], newest)
+    upsert(spark, store, spark.range(100).selectExpr("id", "1 v"), ["id"], newest, buckets=64)
     upsert(spark, store, spark.range(1).selectExpr("id", "2 v"), ["id"], newest)
     plan = spark._jvm.PythonSQLUtils.explainString(read[1]._jdf.queryExecution(), "formatted")
     assert re.search(r"PartitionFilters: \[.*_bucket", plan)
