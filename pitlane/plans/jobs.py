@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pitlane.plans import analytics, checks, driver_details, driver_ranking, incremental, ingest, race_pace, silver, warehouse
 from pitlane.plans.layers import Layers
 from pitlane.plans.warehouse import LayerWriter
-from pitlane.session import shared_output_root
+from pitlane.session import input_bytes, shared_output_root
 from pitlane.sources import flatten, pages
 from pitlane.streaming import upserts
-from pitlane.sources.landing import discover_raw, write_raw
+from pitlane.sources.catalog import discover_raw
+from pitlane.sources.landing import write_raw
 from pitlane.sources.tables import FEED_TABLES, OPTIONAL_TABLES, SEED_TABLES, is_directory, table_path
 
 
@@ -257,6 +258,14 @@ def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return checks.quality_report(spark, tables)
 
 
+def run_warehouse_in_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse as catalog tables, over raw tables in a development database."""
+    return warehouse.warehouse_in_catalog(
+        spark, {name: table_path(root, name) for name in FEED_TABLES}, _seeds(spark, root), "racing_dev",
+        shared_output_root(spark, "catalog_warehouse"),
+    )
+
+
 def run_raw_missing_ids(spark: SparkSession, root: str) -> DataFrame:
     w = Layers(spark, root)
     return checks.raw_missing_ids(spark, {name: w.raw(name) for name in FEED_TABLES})
@@ -374,7 +383,7 @@ def run_silver_constructor_standings(spark: SparkSession, root: str) -> DataFram
 def run_merge_results_upsert(spark: SparkSession, root: str) -> DataFrame:
     store = shared_output_root(spark, "results_store")
     loads = incremental.split_loads(Layers(spark, root).raw("results"))
-    return incremental.merge_results_upsert(spark, store, loads)
+    return incremental.merge_results_upsert(spark, store, loads, input_bytes(spark, [table_path(root, "results")]))
 
 
 def run_incremental_season_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -406,22 +415,26 @@ def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def run_stream_results_upsert(spark: SparkSession, root: str) -> DataFrame:
     store, ckpt = _stream_paths(spark, "stream_results")
-    return upserts.stream_results_upsert(spark, _table_stream(spark, root, "results"), store, ckpt)
+    return upserts.stream_results_upsert(spark, _table_stream(spark, root, "results"), store, ckpt,
+                                         input_bytes(spark, [table_path(root, "results")]))
 
 
 def run_stream_lap_positions(spark: SparkSession, root: str) -> DataFrame:
     store, ckpt = _stream_paths(spark, "stream_laps")
-    return upserts.stream_lap_positions(spark, _table_stream(spark, root, "lap_times"), store, ckpt)
+    return upserts.stream_lap_positions(spark, _table_stream(spark, root, "lap_times"), store, ckpt,
+                                         input_bytes(spark, [table_path(root, "lap_times")]))
 
 
 def run_stream_pit_stop_counts(spark: SparkSession, root: str) -> DataFrame:
     store, ckpt = _stream_paths(spark, "stream_stops")
-    return upserts.stream_pit_stop_counts(spark, _table_stream(spark, root, "pit_stops"), store, ckpt)
+    return upserts.stream_pit_stop_counts(spark, _table_stream(spark, root, "pit_stops"), store, ckpt,
+                                         input_bytes(spark, [table_path(root, "pit_stops")]))
 
 
 def run_stream_landed_results(spark: SparkSession, root: str) -> DataFrame:
     store, ckpt = _stream_paths(spark, "stream_pages")
-    return upserts.stream_landed_results(spark, _table_stream(spark, root, "api_pages"), store, ckpt)
+    return upserts.stream_landed_results(spark, _table_stream(spark, root, "api_pages"), store, ckpt,
+                                         input_bytes(spark, [table_path(root, "api_pages")]))
 
 
 def run_discover_raw_tables(spark: SparkSession, root: str) -> DataFrame:

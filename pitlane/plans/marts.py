@@ -40,24 +40,22 @@ def driver_qualifying_stats(qualifying: DataFrame, races: DataFrame) -> DataFram
     )
 
 
-def driver_season_stats(
-    drivers: DataFrame, results: DataFrame, qualifying: DataFrame, races: DataFrame
-) -> DataFrame:
-    """One row per driver and season of results; drivers without results get one NULL row.
-
-    Qualifying measures join on (driver, season) with SQL equality, so a result
-    group without a known season gets NULL qualifying measures.
-    """
-    rs = driver_result_stats(results, races)
+def driver_stats(results: DataFrame, qualifying: DataFrame, races: DataFrame) -> DataFrame:
+    """Result and qualifying measures per driver and season of results; races that are not listed share the NULL season."""
     qs = driver_qualifying_stats(qualifying, races).select(
         F.col("driver_id").alias("__q_driver"), F.col("year").alias("__q_year"),
         "avg_qualifying_position", "total_q3_appearances",
     )
+    same = (F.col("driver_id") == F.col("__q_driver")) & F.col("year").eqNullSafe(F.col("__q_year"))
+    return driver_result_stats(results, races).join(qs, same, "left").drop("__q_driver", "__q_year")
+
+
+def driver_season_stats(
+    drivers: DataFrame, results: DataFrame, qualifying: DataFrame, races: DataFrame
+) -> DataFrame:
+    """One row per driver and season of results; drivers without results get one NULL row."""
     base = drivers.select("driver_id", "driver_ref", "forename", "surname", "nationality", "current_number")
-    joined = base.join(rs, "driver_id", "left").join(
-        qs, (F.col("driver_id") == F.col("__q_driver")) & (F.col("year") == F.col("__q_year")), "left"
-    )
-    return joined.select(
+    return base.join(driver_stats(results, qualifying, races), "driver_id", "left").select(
         "driver_id", "driver_ref", "forename", "surname", "nationality", "current_number", "year",
         "total_races", "total_points", "avg_start_position", "avg_finish_order", "avg_points",
         "total_wins", "total_podiums", "total_points_finishes", "total_p1_starts", "finish_rate",

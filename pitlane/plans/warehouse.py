@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pitlane.operators.quality import evaluate
 from pitlane.plans import gold, marts, silver
 from pitlane.plans.rules import bronze_rules
+from pitlane.sources.catalog import ensure_schema, publish
 from pitlane.sources.landing import spread
 from pitlane.sources.tables import FEED_TABLES, OPTIONAL_TABLES, write_layer
 
@@ -87,6 +88,25 @@ class LayerWriter:
         return self.spark.createDataFrame(rows, WRITTEN_SCHEMA)
 
 
+# Catalog schema of each layer.
+LAYER_SCHEMAS = {"seed": "seeds", "bronze": "bronze", "silver": "silver", "gold": "gold"}
+
+
+class CatalogWriter(LayerWriter):
+    """Writes tables under one root and shows each layer in a catalog schema of its own.
+
+    A table appears in the catalog, or changes there, once all its rows are written.
+    """
+
+    def put_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        before = len(self.written)
+        super().put_all(layer, tables)
+        schema = LAYER_SCHEMAS[layer]
+        ensure_schema(self.spark, schema, f"{self.root}/{schema}")
+        paths = {name: path for _layer, name, path in self.written[before:] if name in tables}
+        return {name: publish(self.spark, f"{schema}.{name}", paths[name]) for name in tables}
+
+
 def load_seeds(writer: LayerWriter, seeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return writer.put_all("seed", seeds)
 
@@ -172,6 +192,28 @@ def build_layers(
     return t
 
 
+def warehouse_in_catalog(
+    spark: SparkSession, raw_paths: Mapping[str, str], seeds: Mapping[str, DataFrame], database: str, root: str
+) -> DataFrame:
+    """Registers the raw Parquet tables in ``database`` and builds every layer from them into its own catalog schema.
+
+    The layers' files go under ``root``. Raw tables of other databases, and other tables in the layers' schemas, stay as
+    they are; the layers always hold the latest build. Returns (schema_name, table_name, row_count) of all these tables,
+    counted by their catalog names.
+    """
+    ensure_schema(spark, database, f"{root}/{database}")
+    sources = {name: publish(spark, f"`{database}`.{name}", path) for name, path in raw_paths.items()}
+    writer = CatalogWriter(spark, root)
+    build_layers(writer, sources, seeds)
+    tables = [(database, name) for name in raw_paths] + [(LAYER_SCHEMAS[layer], name) for layer, name, _path in writer.written]
+
+    def count(item: tuple[str, str]) -> tuple[str, str, int]:
+        return *item, spark.table(f"`{item[0]}`.{item[1]}").count()
+
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_WRITES) as pool:
+        return spark.createDataFrame(list(pool.map(count, tables)), "schema_name string, table_name string, row_count bigint")
+
+
 def add_championship_tables(writer: LayerWriter, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Adds the season list, team results and both championship tables to a warehouse and checks their raw copies.
 

@@ -99,11 +99,35 @@ def read_saved_pages(spark, root: str) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Adds ``valid`` (the body is one JSON object, nothing after it) and ``mrdata`` (the envelope as a map)."""
-    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
-    valid = F.json_object_keys("body").isNotNull() & F.coalesce(alone, F.lit(False))
-    mrdata = F.when(valid, json_map(F.get_json_object("body", "$.MRData")))
-    return pages.withColumn("valid", valid).withColumn("mrdata", mrdata)
+    """Adds ``valid`` (the body is one JSON object, nothing before or after it) and ``mrdata`` (the envelope as a map).
+
+    The body is parsed once, as the only element of a list that is followed by the body's own hash: text after the
+    object either breaks the list or keeps the parser from reaching the hash. Pages that have both columns stay as they are.
+    """
+    if {"valid", "mrdata"} <= set(pages.columns):
+        return pages
+    mark = F.md5("body")
+    wrapped = F.concat(F.lit('{"page":['), F.col("body"), F.lit('],"end":"'), mark, F.lit('"}'))
+    strict = {"allowSingleQuotes": "false"}
+    parsed = pages.withColumn("__parsed", F.from_json(wrapped, "page array<map<string,string>>, end string", strict))
+    page = F.get(F.col("__parsed.page"), F.lit(0))
+    valid = (F.size("__parsed.page") == 1) & page.isNotNull() & (F.col("__parsed.end") == mark)
+    parsed = parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return parsed.withColumn("mrdata", F.when(F.col("valid"), json_map(member(page, "MRData")))).drop("__parsed")
+
+
+# What an endpoint holds, by its last path segment; pages that cannot be read are kept apart.
+OTHER_PAGES, INVALID_PAGES = "other", "invalid"
+
+
+def store_parsed_pages(pages: DataFrame, path: str) -> DataFrame:
+    """Parses every page once and stores the result by ``kind`` of endpoint, so that each kind is read alone; returns it."""
+    segment = F.element_at(F.split(F.col("endpoint"), "/"), -1)
+    kind = F.when(~F.col("valid"), INVALID_PAGES).when(segment.isin(*KNOWN_LISTS), segment).otherwise(OTHER_PAGES)
+    parsed = parse_pages(pages).withColumn("kind", kind).withColumn("body", F.when(~F.col("valid"), F.col("body")))
+    parsed.write.partitionBy("kind").parquet(path)
+    schema = parsed.schema
+    return pages.sparkSession.read.schema(schema).parquet(path)
 
 
 def first_table_key(mrdata: Column) -> Column:
@@ -134,7 +158,7 @@ def latest_valid_pages(pages: DataFrame) -> DataFrame:
 
 
 def invalid_pages(pages: DataFrame) -> DataFrame:
-    return parse_pages(pages).where(~F.col("valid")).drop("valid", "mrdata")
+    return parse_pages(pages).where(~F.col("valid")).drop("valid", "mrdata", "kind")
 
 
 def _choose_list(endpoint: Column, mrdata: Column) -> tuple[Column, Column]:
@@ -189,14 +213,9 @@ def unwrap_envelope(pages: DataFrame) -> DataFrame:
     return p.select("page_id", "endpoint", "list_name", F.coalesce(record_count(F.col("list_text")), F.lit(0)).cast("bigint").alias("record_count"))
 
 
-def page_records(pages: DataFrame, latest: bool = False) -> DataFrame:
-    """One row per record of each latest valid page: endpoint, offset, fetch time, record JSON.
-
-    With ``latest`` the pages are already the latest valid fetches (see
-    ``latest_valid_pages``), so they are only parsed, not de-duplicated again.
-    """
-    p = page_lists(parse_pages(pages) if latest else latest_valid_pages(pages))
-    return p.select(
+def page_records(pages: DataFrame) -> DataFrame:
+    """One row per record of each latest valid page: endpoint, offset, fetch time, record JSON."""
+    return page_lists(latest_valid_pages(pages)).select(
         "page_id", "endpoint", "page_offset", "fetched_at",
         F.explode(json_list(F.col("list_text"))).alias("record"),
     )

@@ -1,4 +1,3 @@
--- uses: silver_pit_stops
-SELECT race_id, count(*) AS stops, count(DISTINCT driver_id) AS cars, max(lap) AS last_lap
-FROM silver_pit_stops
-GROUP BY race_id
+SELECT raceid AS race_id, count(DISTINCT (driverid, stop)) AS stops, count(DISTINCT driverid) AS cars, max(lap) AS last_lap
+FROM pit_stops
+GROUP BY raceid

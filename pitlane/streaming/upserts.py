@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitlane.operators import deduplicate
-from pitlane.operators.upsert import read_store, upsert
-from pitlane.sources.tables import table_exists
+from pitlane.operators.upsert import BUCKET, read_store, upsert
+from pitlane.sources.snapshots import current_snapshot
 from pitlane.plans import silver
 from pitlane.sources import flatten as FL
 from pitlane.sources.pages import latest_valid_pages
@@ -51,12 +51,16 @@ def run_upsert_stream(
     resolve: Callable[[DataFrame], DataFrame],
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     bucket_keys: Sequence[str] | None = None,
+    expected_bytes: int = 0,
 ) -> None:
-    """Processes everything available now, then stops; rerunning resumes from ``checkpoint``."""
+    """Processes everything available now, then stops; rerunning resumes from ``checkpoint``.
+
+    ``expected_bytes``, the size that the store will reach, sets its number of buckets when it is created.
+    """
 
     def apply(batch: DataFrame, _epoch: int) -> None:
         rows = prepare(batch) if prepare else batch
-        upsert(spark, store, rows, keys, resolve, bucket_keys=bucket_keys)
+        upsert(spark, store, rows, keys, resolve, bucket_keys=bucket_keys, expected_bytes=expected_bytes)
 
     query = (
         source.writeStream.foreachBatch(apply)
@@ -76,17 +80,17 @@ def _newest(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: deduplicate(rows, keys)
 
 
-def stream_results_upsert(spark: SparkSession, results: DataFrame, store: str, checkpoint: str) -> DataFrame:
+def stream_results_upsert(spark: SparkSession, results: DataFrame, store: str, checkpoint: str, expected_bytes: int = 0) -> DataFrame:
     """Keeps the cleaned results table current: upsert by (race, driver), newest load wins."""
     run_upsert_stream(spark, results, store, checkpoint, silver.RESULT_KEYS, _newest(silver.RESULT_KEYS),
-                      bucket_keys=["raceid"])
+                      bucket_keys=["raceid"], expected_bytes=expected_bytes)
     return silver.clean_results(read_store(spark, store, _empty(spark, results)))
 
 
-def stream_lap_positions(spark: SparkSession, laps: DataFrame, store: str, checkpoint: str) -> DataFrame:
+def stream_lap_positions(spark: SparkSession, laps: DataFrame, store: str, checkpoint: str, expected_bytes: int = 0) -> DataFrame:
     """Live running order: per (race, driver) the latest lap seen, its position and laps seen."""
     run_upsert_stream(spark, laps, store, checkpoint, silver.LAP_KEYS, _newest(silver.LAP_KEYS),
-                      bucket_keys=["raceid"])
+                      bucket_keys=["raceid"], expected_bytes=expected_bytes)
     kept = read_store(spark, store, _empty(spark, laps))
     return kept.groupBy("raceid", "driverid").agg(
         F.max("lap").alias("last_lap"),
@@ -95,10 +99,14 @@ def stream_lap_positions(spark: SparkSession, laps: DataFrame, store: str, check
     ).select(F.col("raceid").alias("race_id"), F.col("driverid").alias("driver_id"), "last_lap", "position", "laps_seen")
 
 
-def stream_pit_stop_counts(spark: SparkSession, stops: DataFrame, store: str, checkpoint: str) -> DataFrame:
-    """Live stop counts per race: distinct (driver, stop) pairs, cars, and the latest stop lap."""
-    run_upsert_stream(spark, stops, store, checkpoint, silver.STOP_KEYS, _newest(silver.STOP_KEYS),
-                      bucket_keys=["raceid"])
+def stream_pit_stop_counts(spark: SparkSession, stops: DataFrame, store: str, checkpoint: str, expected_bytes: int = 0) -> DataFrame:
+    """Live stop counts per race: distinct (driver, stop) pairs, cars, and the greatest lap that any load gives for a stop."""
+
+    def once_per_stop(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*silver.STOP_KEYS, BUCKET).agg(F.max("lap").alias("lap"))
+
+    run_upsert_stream(spark, stops.select(*silver.STOP_KEYS, "lap"), store, checkpoint, silver.STOP_KEYS, once_per_stop,
+                      bucket_keys=["raceid"], expected_bytes=expected_bytes)
     kept = read_store(spark, store, _empty(spark, stops))
     return kept.groupBy("raceid").agg(
         F.count(F.lit(1)).alias("stops"),
@@ -112,7 +120,7 @@ def _page_rows(batch: DataFrame) -> DataFrame:
 
     The marker lets a re-fetched page with no results still replace its earlier rows.
     """
-    pages = latest_valid_pages(batch).drop("valid", "mrdata")
+    pages = latest_valid_pages(batch)
     rows = FL.flatten_results(pages, keep_endpoint=True).withColumn("__marker", F.lit(False))
     marked = pages.select(
         *[F.lit(None).cast("string").alias(c) for c in RESULT_COLUMNS],
@@ -131,10 +139,10 @@ def _latest_fetch(rows: DataFrame) -> DataFrame:
     )
 
 
-def stream_landed_results(spark: SparkSession, pages: DataFrame, store: str, checkpoint: str) -> DataFrame:
+def stream_landed_results(spark: SparkSession, pages: DataFrame, store: str, checkpoint: str, expected_bytes: int = 0) -> DataFrame:
     """Result rows flattened as pages land; a later fetch of a page replaces its rows."""
     run_upsert_stream(spark, pages, store, checkpoint, PAGE_KEY, _latest_fetch, prepare=_page_rows,
-                      bucket_keys=["endpoint"])
-    if not table_exists(spark, store):
+                      bucket_keys=["endpoint"], expected_bytes=expected_bytes)
+    if current_snapshot(spark, store) is None:
         return FL.flatten_results(spark.createDataFrame([], pages.schema))
     return read_store(spark, store).where(~F.col("__marker")).select(*RESULT_COLUMNS)

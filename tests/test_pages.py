@@ -42,6 +42,23 @@ def test_unwrap_counts(spark):
     assert read[7] == (False, None, None) and read[4] == (True, 1, "ThingTable") and read[1] == (True, None, "DriverTable")
 
 
+def test_only_a_lone_json_object_is_valid(spark):
+    good = ['{"MRData":{}}', ' {"a": 1}\n\n', "{}", '{"a":{"b":"]}"}}', '{"MRData":null}']
+    bad = ['{"MRData":{}}] x', '{"MRData":{}} x', '{"MRData":{}}{}', '{"a":1},{"b":2}', "[{}]", "[]", "null", "1", "", " ", '{"a":1', '{"a":[1,2}', '{"a":1}}',
+           '{"a":1}]}', '{"a":1}],"end":"x"}', "{'a':1}", "{a:1}", '{"a":01}', "\\"]
+    rows = [page(i, "2020/drivers", body) for i, body in enumerate(good + bad)]
+    read = {r.page_id: r.valid for r in pages.read_pages(frame(spark, "api_pages", rows)).collect()}
+    assert [body for i, body in enumerate(good + bad) if read[i]] == good
+
+
+def test_each_dataset_reads_only_its_own_pages(spark):
+    flat = ingest.flatten_all(frame(spark, "api_pages", season_pages()))
+    for name, kind in flatten.PAGE_KINDS.items():
+        plan = spark._jvm.PythonSQLUtils.explainString(flat[name]._jdf.queryExecution(), "formatted")
+        assert plan.count("PartitionFilters") == 1 and f"= {kind})" in plan.split("PartitionFilters")[1].split("\n")[0]
+        assert "md5" not in plan  # bodies were parsed before
+
+
 def test_circuit_without_location(spark):
     rows = [page(1, "circuits", {"CircuitTable": {"Circuits": [{"circuitId": "x", "circuitName": "X"}]}})]
     r = flatten.flatten_circuits(frame(spark, "api_pages", rows)).first()
