@@ -2,7 +2,8 @@
 
 Each check returns the violating rows or keys as a DataFrame. ``evaluate``
 runs a whole rule set: row rules on one table (not-null, accepted values,
-ranges) are fused into a single aggregate scan of that table, key rules
+ranges) are fused into a single aggregate scan of that table, unless they were
+counted while it was written (``observe_rules``); key rules
 (unique, unique combination) are one grouped count each, and relationship
 rules are one anti-join each. The result is one row per rule with its failure
 count and a status from its severity.
@@ -17,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,17 +134,48 @@ def _row_condition(rule: Rule) -> Column:
     raise ValueError(rule.kind)
 
 
+ROW_KINDS = ("not_null", "accepted_values", "range")
+
+
+def _failures(rule: Rule) -> Column:
+    """Aggregate that counts the rows violating a row rule."""
+    cond = _row_condition(rule)
+    return count_where(cond & F.expr(rule.where) if rule.where else cond)
+
+
+def observe_rules(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Observation | None]:
+    """``df``, with the violations of its row rules counted by whatever action runs on it first; other rules are ignored.
+
+    ``observed_failures`` waits for that action. Each task's count is taken once, with the result that the task delivers, also
+    if tasks are repeated.
+    """
+    own = [r for r in rules if r.kind in ROW_KINDS]
+    if not own:
+        return df, None
+    observation = Observation()
+    return df.observe(observation, *[_failures(r).alias(f"r{i}") for i, r in enumerate(own)]), observation
+
+
+def observed_failures(observation: Observation | None, rules: Sequence[Rule]) -> dict[Rule, int]:
+    """Violations of each row rule in ``rules``, the list that ``observe_rules`` was given."""
+    own = [r for r in rules if r.kind in ROW_KINDS]
+    return {r: observation.get[f"r{i}"] for i, r in enumerate(own)}
+
+
 def _filtered(df: DataFrame, rule: Rule) -> DataFrame:
     return df.where(F.expr(rule.where)) if rule.where else df
 
 
 def evaluate(
-    spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequence[Rule], fuse: bool = True
+    spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequence[Rule], fuse: bool = True,
+    counted: Mapping[Rule, int] | None = None,
 ) -> DataFrame:
     """Runs ``rules`` over ``tables`` and returns one report row per rule.
 
-    Rules on a table missing from ``tables`` are reported as skipped.
+    Rules on a table missing from ``tables`` are reported as skipped. Those in ``counted`` have their number of violations
+    already and read nothing.
     """
+    counted = counted or {}
     parts: list[DataFrame] = []
 
     def meta(rule: Rule) -> list[Column]:
@@ -157,22 +189,20 @@ def evaluate(
         ]
 
     skipped = [r for r in rules if r.table not in tables or (r.parent and r.parent not in tables)]
-    live = [r for r in rules if r not in skipped]
+    live = [r for r in rules if r not in skipped and r not in counted]
+    known = [
+        F.struct(*meta(r), F.lit(counted[r]).cast("bigint").alias("failures")) for r in rules if r not in skipped and r in counted
+    ]
+    if known:
+        parts.append(spark.range(1).select(F.explode(F.array(*known)).alias("x")).select("x.*"))
 
-    row_kinds = {"not_null", "accepted_values", "range"}
     by_table: dict[str, list[Rule]] = {}
     for r in live:
-        if r.kind in row_kinds:
+        if r.kind in ROW_KINDS:
             by_table.setdefault(r.table, []).append(r)
     for table, trs in by_table.items():
         df = tables[table]
-        aggs = []
-        for i, r in enumerate(trs):
-            cond = _row_condition(r)
-            if r.where:
-                cond = cond & F.expr(r.where)
-            aggs.append(count_where(cond).alias(f"r{i}"))
-        counts = df.agg(*aggs)
+        counts = df.agg(*[_failures(r).alias(f"r{i}") for i, r in enumerate(trs)])
         stacked = [
             F.struct(*meta(r), F.col(f"r{i}").cast("bigint").alias("failures")) for i, r in enumerate(trs)
         ]
@@ -200,7 +230,7 @@ def evaluate(
         parts.append(counts.select(F.explode(F.array(*stacked)).alias("x")).select("x.*"))
 
     for r in live:
-        if r.kind in row_kinds or r in fused:
+        if r.kind in ROW_KINDS or r in fused:
             continue
         df = _filtered(tables[r.table], r)
         if r.kind == "unique":

@@ -180,6 +180,9 @@ def lineage_seed_violations(lineage: DataFrame) -> DataFrame:
     return out
 
 
-def quality_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All declared rules over a built warehouse (seeds, bronze, silver, gold)."""
-    return evaluate(spark, tables, R.all_rules())
+def quality_report(spark: SparkSession, tables: Mapping[str, DataFrame], counted: Mapping[Rule, int] | None = None) -> DataFrame:
+    """All declared rules over a built warehouse (seeds, bronze, silver, gold).
+
+    ``counted`` holds violations that were counted while the tables were written.
+    """
+    return evaluate(spark, tables, R.all_rules(), counted=counted)

@@ -7,10 +7,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pitlane.operators.quality import Rule
 from pitlane.plans import analytics, checks, driver_details, driver_ranking, incremental, ingest, race_pace, silver, warehouse
 from pitlane.plans.layers import Layers
+from pitlane.plans.rules import all_rules
 from pitlane.plans.warehouse import LayerWriter
 from pitlane.session import input_bytes, shared_output_root
 from pitlane.sources import flatten, pages
@@ -206,8 +210,8 @@ def run_lineage_chain_roots(spark: SparkSession, root: str) -> DataFrame:
 # new folder under the session's shared checkpoint folder.
 
 
-def _writer(spark: SparkSession, job: str) -> LayerWriter:
-    return LayerWriter(spark, shared_output_root(spark, job))
+def _writer(spark: SparkSession, job: str, rules: Sequence[Rule] = ()) -> LayerWriter:
+    return LayerWriter(spark, shared_output_root(spark, job), rules=rules)
 
 
 def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -234,13 +238,14 @@ def run_bronze_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_warehouse_tables(
-    spark: SparkSession, root: str, championship: bool = False
+    spark: SparkSession, root: str, championship: bool = False, rules: Sequence[Rule] = ()
 ) -> tuple[LayerWriter, dict[str, DataFrame]]:
     """Builds every layer from the raw tables under ``root`` into a new shared folder.
 
-    ``championship`` adds the season list, team results and both championship tables where they exist.
+    ``championship`` adds the season list, team results and both championship tables where they exist. The writer counts
+    violations of ``rules`` as it writes.
     """
-    writer = _writer(spark, "warehouse")
+    writer = _writer(spark, "warehouse", rules)
     sources = _sources(spark, root)
     if not championship:
         sources = {name: sources[name] for name in FEED_TABLES}
@@ -254,8 +259,8 @@ def run_build_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    _writer_, tables = build_warehouse_tables(spark, root, championship=True)
-    return checks.quality_report(spark, tables)
+    writer, tables = build_warehouse_tables(spark, root, championship=True, rules=all_rules())
+    return checks.quality_report(spark, tables, writer.failures)
 
 
 def run_warehouse_in_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitlane.operators.quality import evaluate
+from pitlane.operators.quality import Rule, evaluate, observe_rules, observed_failures
 from pitlane.plans import gold, marts, silver
 from pitlane.plans.rules import bronze_rules
 from pitlane.sources.catalog import ensure_schema, publish
@@ -56,13 +56,25 @@ MAX_CONCURRENT_WRITES = 8
 
 
 class LayerWriter:
-    """Writes tables under one root and remembers what it wrote."""
+    """Writes tables under one root and remembers what it wrote.
 
-    def __init__(self, spark: SparkSession, root: str, concurrency: int = MAX_CONCURRENT_WRITES):
+    Violations of ``rules`` that concern single rows are counted as the rows are written, into ``failures``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, concurrency: int = MAX_CONCURRENT_WRITES, rules: Sequence[Rule] = ()):
         self.spark = spark
         self.root = root
         self.concurrency = concurrency
+        self.rules = rules
         self.written: list[tuple[str, str, str]] = []
+        self.failures: dict[Rule, int] = {}
+
+    def _write(self, layer: str, name: str, df: DataFrame) -> str:
+        own = [r for r in self.rules if r.table == name]
+        observed, observation = observe_rules(df, own)
+        path = write_layer(observed, self.root, layer, name)
+        self.failures |= observed_failures(observation, own)
+        return path
 
     def put(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         return self.put_all(layer, {name: df})[name]
@@ -72,7 +84,7 @@ class LayerWriter:
         names = list(tables)
         workers = max(1, min(self.concurrency, len(names)))
         with ThreadPoolExecutor(max_workers=workers) as pool:
-            paths = list(pool.map(lambda n: write_layer(tables[n], self.root, layer, n), names))
+            paths = list(pool.map(lambda n: self._write(layer, n, tables[n]), names))
         self.written.extend((layer, n, p) for n, p in zip(names, paths))
         return {n: self.spark.read.parquet(p) for n, p in zip(names, paths)}
 

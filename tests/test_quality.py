@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pitlane.operators.quality import (
     ERROR,
+    ROW_KINDS,
     WARN,
     Rule,
     check_accepted_values,
@@ -13,7 +14,10 @@ from pitlane.operators.quality import (
     check_unique_combination,
     evaluate,
 )
-from pitlane.plans import checks, rules
+from pitlane.plans import checks, rules, warehouse
+from pitlane.plans.layers import Layers
+from pitlane.sources.tables import SEED_TABLES
+from tests.support import data_dir
 
 
 def test_only_combination_check_reports_all_null_rows(spark):
@@ -73,3 +77,17 @@ def test_lineage_seed_violations(spark):
         ("not_null_rebrand_year_start", "c", None),
         ("accepted_succession_type", "c", "Buyout"),
     }
+
+
+def test_violations_counted_while_writing_equal_those_of_a_scan(spark, tmp_path):
+    w = Layers(spark, data_dir("odd"))
+    writer = warehouse.LayerWriter(spark, str(tmp_path), rules=rules.all_rules())
+    tables = warehouse.build_layers(writer, warehouse.raw_sources(spark, w.root, w.raw), {n: w.seed(n) for n in SEED_TABLES})
+    counted = checks.quality_report(spark, tables, writer.failures)
+    scanned = checks.quality_report(spark, tables)
+    assert sorted(map(str, counted.collect())) == sorted(map(str, scanned.collect()))
+    assert set(writer.failures) == {r for r in rules.all_rules() if r.kind in ROW_KINDS and r.table in tables}
+    assert sum(writer.failures.values()) > 0
+    # Row rules read nothing any more: only key and relationship rules still scan tables.
+    row_rules = evaluate(spark, tables, list(writer.failures), counted=writer.failures)
+    assert not row_rules.inputFiles()
