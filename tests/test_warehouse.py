@@ -169,3 +169,41 @@ def test_pages_to_marts_across_seasons(spark):
         F.sum(F.col("points").cast("double")).alias("points"))
     expected = {r["driver_id"]: r["points"] for r in flat.collect()}
     assert careers == expected and len(careers) > 1
+
+
+def test_qualifying_of_unlisted_races_counts_in_the_null_season(spark, tmp_path):
+    from tests.builders import frame, race, result
+
+    late = "2024-06-01T00:00:00.000000"
+    qualified = [{"qualifyid": i, "raceid": r, "driverid": d, "position": p, "_loaded_at": late} for i, (r, d, p) in enumerate([(1, 1, 5), (9, 1, 2), (8, 1, 4), (9, 2, 1)])]
+    raw = {
+        "drivers": frame(spark, "drivers", [{"driverid": d, "driverref": f"d{d}", "surname": "S"} for d in (1, 2)]),
+        "races": frame(spark, "races", [race(1, 2020, 1)]),
+        "results": frame(spark, "results", [result(1, 1, points=5.0), result(9, 1, points=3.0), result(1, 2, points=1.0)]),
+        "qualifying": frame(spark, "qualifying", qualified),
+    }
+    seeds = {"finish_status": frame(spark, "finish_status", [{"statusid": 1, "status": "Finished"}])}
+    full = incremental.build_driver_season_stats(raw, seeds)
+    assert {(r.driver_id, r.year): r.avg_qualifying_position for r in full.collect()} == {(1, 2020): 5.0, (1, None): 3.0, (2, 2020): None}
+    refreshed = incremental.incremental_season_refresh(spark, str(tmp_path / "mart"), raw, seeds, "2024-03-01T00:00:00.000000")
+    assert_same_rows(refreshed.toPandas(), full.select(*refreshed.columns).toPandas())
+
+
+def test_refresh_reads_affected_drivers_only_and_writes_changed_seasons_only(spark, tmp_path):
+    from pitlane.sources.snapshots import current_snapshot
+    from tests.builders import frame, race, result
+
+    late = "2024-06-01T00:00:00.000000"
+    raw = {
+        "drivers": frame(spark, "drivers", [{"driverid": d, "driverref": f"d{d}", "surname": "S"} for d in (1, 2, 3)]),
+        "races": frame(spark, "races", [race(y, y, 1) for y in (2019, 2020, 2021)]),
+        "results": frame(spark, "results", [result(y, d, number="7", points=1.0) for y in (2019, 2020, 2021) for d in (1, 2, 3)]
+                         + [result(2020, 2, number="7", points=9.0, _loaded_at=late)]),
+        "qualifying": frame(spark, "qualifying", []),
+    }
+    seeds = {"finish_status": frame(spark, "finish_status", [{"statusid": 1, "status": "Finished"}])}
+    cutoff, path = "2024-03-01T00:00:00.000000", str(tmp_path / "mart")
+    assert [r.driverid for r in incremental.affected_drivers(raw, cutoff).collect()] == [2]
+    incremental.incremental_season_refresh(spark, path, raw, seeds, cutoff)
+    versions = {name: folder.split("/")[0] for name, folder in current_snapshot(spark, path).folders.items()}
+    assert versions["year=2019"] == versions["year=2021"] != versions["year=2020"]
