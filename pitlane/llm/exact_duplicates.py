@@ -14,6 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitlane.llm.columns import unused_names
 from pitlane.session import ensure_checkpoint_dir
 
 BLOCK_CHARS = 4096
@@ -83,9 +84,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, that with the smallest doc_id."""
-    kept = exact_duplicates(docs).where("kept").groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).count().checkpoint()
-    text = F.sha2(normalised(F.col("text")), 256)
-    rows = docs.withColumn("_text", text).join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_sha")))
-    if kept.where("count > 1").take(1):
-        rows = rows.dropDuplicates(["_id", "_sha"])
-    return rows.select(*docs.columns)
+    text, same_id, same_text, copies = unused_names(docs, "text_name", "same_id", "same_text", "copies")
+    keys = [F.col("doc_id").alias(same_id), F.col("text_sha256").alias(same_text)]
+    kept = exact_duplicates(docs).where("kept").groupBy(*keys).agg(F.count("*").alias(copies)).checkpoint()
+    rows = docs.withColumn(text, F.sha2(normalised(F.col("text")), 256))
+    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col(same_id)) & (F.col(text) == F.col(same_text)))
+    if kept.where(F.col(copies) > 1).take(1):
+        rows = rows.dropDuplicates([same_id, same_text])
+    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])

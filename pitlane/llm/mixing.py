@@ -98,4 +98,6 @@ def mix_plan(docs: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken, with the columns of ``docs``."""
-    return repetitions(docs).where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))  # its columns may have any names
+    taken = repetitions(rows).where("_copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return taken.select("row.*")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlane.llm.columns import unused_names
 from pitlane.llm.graph import connected_components, with_cells
 from pitlane.llm.words import distinct_per_row, hashed_words, mix, shingles
 from pitlane.session import ensure_checkpoint_dir
@@ -198,5 +199,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, that with the smallest doc_id."""
-    kept = near_duplicates(docs, width, percent).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    (same_id,) = unused_names(docs, "same_id")
+    kept = near_duplicates(docs, width, percent).where("kept").select(F.col("doc_id").alias(same_id)).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col(same_id)), "left_semi")
