@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from pitlane.operators.quality import Rule, evaluate, observe_rules, observed_failures
 from pitlane.plans import gold, marts, silver
 from pitlane.plans.rules import bronze_rules
-from pitlane.sources.catalog import ensure_schema, publish
+from pitlane.session import input_bytes
+from pitlane.sources.catalog import Buckets, ensure_schema, publish, save_bucketed
 from pitlane.sources.landing import spread
 from pitlane.sources.tables import FEED_TABLES, OPTIONAL_TABLES, write_layer
 
@@ -72,10 +73,14 @@ class LayerWriter:
     def _write(self, layer: str, name: str, df: DataFrame) -> str:
         own = [r for r in self.rules if r.table == name]
         observed, observation = observe_rules(df, own)
-        path = write_layer(observed, self.root, layer, name)
+        path = write_layer(observed, self.root, layer, name, **self._layout(layer, name))
         self.failures |= observed_failures(observation, own)
         return path
 
+    def _layout(self, layer: str, name: str) -> dict:
+        """How ``name`` is written, if not as plain files."""
+        return {}
+
     def put(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         return self.put_all(layer, {name: df})[name]
 
@@ -104,19 +109,33 @@ class LayerWriter:
 LAYER_SCHEMAS = {"seed": "seeds", "bronze": "bronze", "silver": "silver", "gold": "gold"}
 
 
+# Cleaned tables with rows per car and race; the facts join them on both.
+PER_CAR = ("silver_results", "silver_qualifying", "silver_lap_times", "silver_pit_stops")
+BYTES_PER_BUCKET = 128 * 1024 * 1024
+
+
 class CatalogWriter(LayerWriter):
     """Writes tables under one root and shows each layer in a catalog schema of its own.
 
-    A table appears in the catalog, or changes there, once all its rows are written.
+    A table appears in the catalog, or changes there, once all its rows are written. The tables of ``PER_CAR`` lie in
+    ``buckets`` files by race and driver, so that joining laps, stops or qualifying to results moves none of them.
     """
 
+    def __init__(self, spark: SparkSession, root: str, buckets: int, **options):
+        super().__init__(spark, root, **options)
+        self.buckets = Buckets(("race_id", "driver_id"), buckets)
+
+    def _layout(self, layer: str, name: str) -> dict:
+        if name not in PER_CAR:
+            return {}
+        return {"save": lambda df, folder: save_bucketed(df, folder, LAYER_SCHEMAS[layer], self.buckets)}
+
     def put_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        before = len(self.written)
-        super().put_all(layer, tables)
-        schema = LAYER_SCHEMAS[layer]
+        schema, before = LAYER_SCHEMAS[layer], len(self.written)
         ensure_schema(self.spark, schema, f"{self.root}/{schema}")
+        super().put_all(layer, tables)
         paths = {name: path for _layer, name, path in self.written[before:] if name in tables}
-        return {name: publish(self.spark, f"{schema}.{name}", paths[name]) for name in tables}
+        return {name: publish(self.spark, f"{schema}.{name}", paths[name], self.buckets if name in PER_CAR else None) for name in tables}
 
 
 def load_seeds(writer: LayerWriter, seeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -215,7 +234,8 @@ def warehouse_in_catalog(
     """
     ensure_schema(spark, database, f"{root}/{database}")
     sources = {name: publish(spark, f"`{database}`.{name}", path) for name, path in raw_paths.items()}
-    writer = CatalogWriter(spark, root)
+    size = input_bytes(spark, [raw_paths["lap_times"]])  # the largest table
+    writer = CatalogWriter(spark, root, max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_BUCKET)))
     build_layers(writer, sources, seeds)
     tables = [(database, name) for name in raw_paths] + [(LAYER_SCHEMAS[layer], name) for layer, name, _path in writer.written]
 

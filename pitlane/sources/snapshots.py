@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,12 +84,16 @@ def _before(spark: SparkSession, table: str) -> Snapshot:
     return current_snapshot(spark, table) or Snapshot()
 
 
-def replace_table(df: DataFrame, table: str) -> str:
-    """Replaces all rows of ``table``; returns the folder that holds the new ones."""
+def _save(df: DataFrame, folder: str) -> None:
+    df.write.parquet(folder)
+
+
+def replace_table(df: DataFrame, table: str, save: Callable[[DataFrame, str], None] = _save) -> str:
+    """Replaces all rows of ``table``; returns the folder that holds the new ones. ``save`` writes rows to a new folder."""
     spark = df.sparkSession
     before = _before(spark, table)
     folder = f"{VERSION}=v{uuid.uuid4().hex}"
-    df.write.parquet(f"{table}/{folder}")
+    save(df, f"{table}/{folder}")
     _switch(spark, table, Snapshot(before.number, df.schema, {"": folder}, before.properties))
     return f"{table}/{folder}"
 

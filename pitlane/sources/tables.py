@@ -136,12 +136,12 @@ def layer_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def write_layer(df: DataFrame, root: str, layer: str, name: str) -> str:
+def write_layer(df: DataFrame, root: str, layer: str, name: str, **how) -> str:
     """Fully replaces the table ``layer/name`` under ``root``; returns the folder of its new rows.
 
-    If the write fails, the table keeps its old rows (see ``sources.snapshots``).
+    If the write fails, the table keeps its old rows (see ``sources.snapshots``, which also takes ``how``).
     """
-    return replace_table(df, layer_path(root, layer, name))
+    return replace_table(df, layer_path(root, layer, name), **how)
 
 
 def read_layer(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:

@@ -69,3 +69,22 @@ def test_layers_live_in_their_schemas_and_raw_databases_stay_apart(spark, tmp_pa
     assert spark.table("racing_one.results").count() == first["racing_one", "results"]
     assert spark.table("gold.fct_results").count() == second["gold", "fct_results"]
     assert spark.table("gold.mine").count() == 7
+    assert not [t.name for t in spark.catalog.listTables("silver") if t.name.startswith("writing_")]
+
+
+def test_laps_join_results_without_moving_rows(spark, tmp_path):
+    w = Layers(spark, data_dir("sf0.01"))
+    writer = warehouse.CatalogWriter(spark, str(tmp_path), buckets=5)
+    stored = writer.put_all("silver", {"silver_lap_times": w.silver_lap_times, "silver_results": w.silver_results})
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        teams = stored["silver_results"].select("race_id", "driver_id", "constructor_id")
+        joined = stored["silver_lap_times"].join(teams, ["race_id", "driver_id"], "left")
+        plan = spark._jvm.PythonSQLUtils.explainString(joined._jdf.queryExecution(), "simple")
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == w.silver_lap_times.count()
+        known = w.silver_lap_times.join(w.silver_results, ["race_id", "driver_id"]).count()
+        assert joined.where("constructor_id IS NOT NULL").count() <= known
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
