@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from pitlane.plans import incremental, ingest
 from pitlane.sources import flatten, pages
+from pitlane.sources.snapshots import read_snapshot
 from tests.builders import frame
 
 T0 = datetime.datetime(2025, 1, 1)
@@ -156,6 +160,22 @@ def test_one_season_or_round_lands_alone(spark, tmp_path):
     assert one == {r for r in season if r[2] in (0, 2)}
 
 
+def test_two_keys_with_one_id_stop_the_landing(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    early, late = season_pages()[:5], season_pages()[5:]
+    ingest.ingest_api_pages(spark, frame(spark, "api_pages", early), str(landing))
+    ingest.ingest_api_pages(spark, frame(spark, "api_pages", late), str(landing))
+    stored = read_snapshot(spark, f"{landing}/_ids")
+    both = ingest.assign_stable_ids(ingest.flatten_all(frame(spark, "api_pages", season_pages())))
+    assert sorted(stored.collect()) == sorted(both.collect())
+    before = sorted(p.name for p in landing.rglob("*.csv"))
+    monkeypatch.setattr(ingest, "stable_id", lambda key: F.when(F.lit(True), F.length(key if not isinstance(key, str) else F.col(key))).cast("long"))
+    with pytest.raises(ValueError, match="share the id"):
+        ingest.ingest_api_pages(spark, frame(spark, "api_pages", season_pages()), str(landing))
+    assert sorted(p.name for p in landing.rglob("*.csv")) == before
+    assert sorted(read_snapshot(spark, f"{landing}/_ids").collect()) == sorted(stored.collect())
+
+
 def test_saved_response_files_read_back_as_pages(spark, tmp_path):
     data = frame(spark, "api_pages", season_pages())
     rows = data.selectExpr("body", "endpoint", "page_offset", "string(fetched_at) AS fetched_at", "page_id")
