@@ -12,7 +12,7 @@ WRITING = {
     "load_seeds", "bronze_snapshot", "build_warehouse", "quality_report", "write_lap_fact_by_season",
     "ingest_api_pages", "merge_results_upsert", "incremental_season_refresh", "discover_raw_tables",
     "stream_results_upsert", "stream_lap_positions", "stream_pit_stop_counts", "stream_landed_results",
-    "lineage_chain_roots",
+    "lineage_chain_roots", "warehouse_in_catalog",
 }
 READING = sorted(n[4:] for n in dir(jobs) if n.startswith("run_") and n[4:] not in WRITING)
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
