@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.operators.quality import Rule
-from pitlane.plans import analytics, checks, driver_details, driver_ranking, incremental, ingest, race_pace, silver, warehouse
+from pitlane.plans import analytics, checks, driver_details, driver_ranking, incremental, ingest, race_events, race_pace, silver, warehouse
 from pitlane.plans.layers import Layers
 from pitlane.plans.rules import all_rules
 from pitlane.plans.warehouse import LayerWriter
@@ -491,3 +491,13 @@ def run_add_championship_tables(spark: SparkSession, root: str) -> DataFrame:
 def run_season_stats_from_pages(spark: SparkSession, root: str) -> DataFrame:
     landing = shared_output_root(spark, "landing")
     return incremental.season_stats_from_pages(spark, _pages(spark, root), Layers(spark, root).seed("finish_status"), landing)
+
+
+def run_on_track_passes(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return race_events.on_track_passes(w.silver_lap_times, w.silver_pit_stops)
+
+
+def run_caution_periods(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    return race_events.caution_periods(w.silver_lap_times, w.silver_pit_stops)
