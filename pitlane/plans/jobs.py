@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.operators.quality import Rule
-from pitlane.plans import analytics, checks, driver_details, driver_ranking, incremental, ingest, race_events, race_pace, silver, warehouse
+from pitlane.plans import analytics, backlog, checks, comparison, driver_details, driver_ranking, incremental, ingest, race_events, race_pace, silver, warehouse
 from pitlane.plans.layers import Layers
 from pitlane.plans.rules import all_rules
 from pitlane.plans.warehouse import LayerWriter
@@ -501,3 +501,16 @@ def run_on_track_passes(spark: SparkSession, root: str) -> DataFrame:
 def run_caution_periods(spark: SparkSession, root: str) -> DataFrame:
     w = Layers(spark, root)
     return race_events.caution_periods(w.silver_lap_times, w.silver_pit_stops)
+
+
+def run_fetch_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return backlog.fetch_backlog(_pages(spark, root))
+
+
+#: Load instant at which the earlier of the two compared builds ends.
+EARLIER_BUILD = "2024-07-01T00:00:00.000000"
+
+
+def run_compare_warehouse_builds(spark: SparkSession, root: str) -> DataFrame:
+    earlier = Layers(spark, root, reuse=True, loaded_before=EARLIER_BUILD)
+    return comparison.compare_warehouse_builds(earlier, Layers(spark, root, reuse=True))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitlane.plans import gold, marts, silver
 from pitlane.sources.tables import load_seed, read_table, table_path
@@ -19,19 +20,22 @@ from pitlane.session import ensure_checkpoint_dir
 
 class Layers:
     """Warehouse tables over ``root``; with ``reuse`` the silver tables that feed several
-    gold tables (results, races) are materialized once with ``checkpoint()``."""
+    gold tables (results, races) are materialized once with ``checkpoint()``. With ``loaded_before``
+    the tables are as they were before that load instant; the lookups do not change."""
 
-    def __init__(self, spark: SparkSession, root: str, reuse: bool = False):
+    def __init__(self, spark: SparkSession, root: str, reuse: bool = False, loaded_before: str | None = None):
         self.spark = spark
         self.root = root
         self.reuse = reuse
+        self.loaded_before = loaded_before
         ensure_checkpoint_dir(spark)
 
     def _shared(self, df: DataFrame) -> DataFrame:
         return df.checkpoint() if self.reuse else df
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        rows = read_table(self.spark, self.root, name)
+        return rows if self.loaded_before is None else rows.where(F.col("_loaded_at") < F.lit(self.loaded_before))
 
     def seed(self, name: str) -> DataFrame:
         return load_seed(self.spark, table_path(self.root, name), name)
