@@ -41,6 +41,37 @@ def number_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], val
     ).drop("__chg")
 
 
+def slice_runs(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, measures: dict[str, tuple[str, str | Column | None]]
+) -> DataFrame:
+    """Runs of equal ``value`` per key, numbered by ``run`` in ``order``; see ``collapse_runs`` for ``measures``."""
+
+    def agg(kind: str, expr: str | Column | None, name: str) -> Column:
+        if kind == "count":
+            return F.count(F.lit(1)).alias(name)
+        return getattr(F, kind)(expr).alias(name)
+
+    runs = number_runs(df, keys, [F.col(c) for c in order], value, "run")
+    return runs.groupBy(*keys, "run", value).agg(*[agg(k, e, n) for n, (k, e) in measures.items()])
+
+
+def stitch_runs(pieces: DataFrame, keys: Sequence[str], slice_name: str, value: str, measures: dict[str, tuple[str, str | Column | None]]) -> DataFrame:
+    """Joins the runs of neighbouring slices, as ``slice_runs`` found them per key and slice, where the value goes on unchanged.
+
+    Slices follow each other in the order and runs are numbered in order within a slice, so (slice, run) orders
+    the pieces. The window sees run summaries, not rows.
+    """
+    w = Window.partitionBy(*keys).orderBy(slice_name, "run")
+    chg = (~F.lag(value).over(w).eqNullSafe(F.col(value))) & (F.row_number().over(w) > 1)
+    stitched = pieces.withColumn("__chg", chg.cast("int")).withColumn(
+        "__grun", F.sum("__chg").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    combine = {"count": "sum", "min": "min", "max": "max"}
+    return stitched.groupBy(*keys, "__grun", value).agg(
+        *[getattr(F, combine[k])(n).alias(n) for n, (k, _e) in measures.items()]
+    ).select(*keys, value, *measures)
+
+
 def collapse_runs(
     df: DataFrame,
     keys: Sequence[str],
@@ -57,30 +88,7 @@ def collapse_runs(
     ``split``, when given, must be monotone in ``order`` within a key (for
     instance the calendar year of a date that leads the order).
     """
-    order_cols = [F.col(c) for c in order]
-    piece_keys = list(keys) + (["__slice"] if split is not None else [])
-    base = df.withColumn("__slice", split) if split is not None else df
-    runs = number_runs(base, piece_keys, order_cols, value, "__run")
-
-    def agg(kind: str, expr: str | Column | None, name: str) -> Column:
-        if kind == "count":
-            return F.count(F.lit(1)).alias(name)
-        return getattr(F, kind)(expr).alias(name)
-
-    pieces = runs.groupBy(*piece_keys, "__run", value).agg(*[agg(k, e, n) for n, (k, e) in measures.items()])
     if split is None:
-        return pieces.select(*keys, value, *measures)
-
-    # Stitch slice-local runs: a slice's first run continues the previous slice's last
-    # run when the value is unchanged. Slices follow each other in the order and runs
-    # are numbered in order within a slice, so (slice, run) orders the pieces. The
-    # window sees run summaries, not rows.
-    w = Window.partitionBy(*keys).orderBy("__slice", "__run")
-    chg = (~F.lag(value).over(w).eqNullSafe(F.col(value))) & (F.row_number().over(w) > 1)
-    stitched = pieces.withColumn("__chg", chg.cast("int")).withColumn(
-        "__grun", F.sum("__chg").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    combine = {"count": "sum", "min": "min", "max": "max"}
-    return stitched.groupBy(*keys, "__grun", value).agg(
-        *[getattr(F, combine[k])(n).alias(n) for n, (k, _e) in measures.items()]
-    ).select(*keys, value, *measures)
+        return slice_runs(df, keys, order, value, measures).select(*keys, value, *measures)
+    pieces = slice_runs(df.withColumn("__slice", split), [*keys, "__slice"], order, value, measures)
+    return stitch_runs(pieces, keys, "__slice", value, measures)

@@ -514,3 +514,10 @@ EARLIER_BUILD = "2024-07-01T00:00:00.000000"
 def run_compare_warehouse_builds(spark: SparkSession, root: str) -> DataFrame:
     earlier = Layers(spark, root, reuse=True, loaded_before=EARLIER_BUILD)
     return comparison.compare_warehouse_builds(earlier, Layers(spark, root, reuse=True))
+
+
+def run_number_stints_refresh(spark: SparkSession, root: str) -> DataFrame:
+    w = Layers(spark, root)
+    cutoff = incremental.load_cutoffs(w.raw("results"), [0.8])[0]
+    path = shared_output_root(spark, "number_runs")
+    return incremental.number_stints_refresh(spark, path, w.raw("results"), w.raw("races"), cutoff)

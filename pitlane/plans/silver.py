@@ -21,7 +21,8 @@ from pitlane.functions import (
     null_sentinels,
     short_code,
 )
-from pitlane.operators import bounded_broadcast, collapse_runs, deduplicate
+from pitlane.operators import bounded_broadcast, deduplicate
+from pitlane.operators.history import slice_runs, stitch_runs
 
 # Starts with a digit, or with '+' and a digit: race time or a gap to the winner.
 RACE_TIME_PATTERN = "^[+]?[0-9]"
@@ -294,36 +295,35 @@ def _round_of(packed: Column) -> Column:
     return (F.pmod(packed, F.lit(_ROUND_SPAN)) - F.lit(1 << 31)).cast("int")
 
 
-def silver_number_stints(results: DataFrame, races: DataFrame) -> DataFrame:
-    """Each driver's car-number history: one row per uninterrupted run of one number.
+_STINT_MEASURES = {
+    "start_date": ("min", "race_date"),
+    "end_date": ("max", "race_date"),
+    "start_year": ("min", "year"),
+    "end_year": ("max", "year"),
+    "first_race": ("min", "race_number"),
+    "last_race": ("max", "race_number"),
+    "race_count": ("count", None),
+}
+
+
+def number_runs_by_year(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Runs of one car number within a driver's calendar year ``race_year``, from cleaned results and races.
 
-    Inputs are the cleaned results and races. Results are ordered per driver by
-    (race date, year, round, race id); a number that returns starts a new stint.
-    The runs are found per (driver, calendar year of the race date) and stitched
-    across years, so a driver present in every race is spread over many tasks.
+    Results are ordered by (race date, year, round, race id). No run looks beyond its year, so each year's runs can
+    be computed and stored by themselves; ``stints_of_runs`` joins them across years.
     """
     numbered = (
         results.where(F.col("number").isNotNull() & ~F.col("number").isin(NULL_TOKEN, ""))
         .select("race_id", "driver_id", F.col("number").alias("driver_number"))
         .join(races.select("race_id", "race_date", "year", "round"), "race_id", "inner")
+        .withColumns({"race_year": F.year("race_date"), "race_number": _year_round(F.col("year"), F.col("round"))})
     )
-    runs = collapse_runs(
-        numbered,
-        keys=["driver_id"],
-        order=["race_date", "year", "round", "race_id"],
-        value="driver_number",
-        measures={
-            "start_date": ("min", F.col("race_date")),
-            "end_date": ("max", F.col("race_date")),
-            "start_year": ("min", F.col("year")),
-            "end_year": ("max", F.col("year")),
-            "first_race": ("min", _year_round(F.col("year"), F.col("round"))),
-            "last_race": ("max", _year_round(F.col("year"), F.col("round"))),
-            "race_count": ("count", None),
-        },
-        split=F.year("race_date"),
-    )
-    return runs.select(
+    return slice_runs(numbered, ["driver_id", "race_year"], ["race_date", "year", "round", "race_id"], "driver_number", _STINT_MEASURES)
+
+
+def stints_of_runs(runs: DataFrame) -> DataFrame:
+    """Each driver's car-number history from the runs of all years."""
+    return stitch_runs(runs, ["driver_id"], "race_year", "driver_number", _STINT_MEASURES).select(
         "driver_id",
         "driver_number",
         "start_date",
@@ -334,3 +334,13 @@ def silver_number_stints(results: DataFrame, races: DataFrame) -> DataFrame:
         _round_of(F.col("last_race")).alias("end_round"),
         F.col("race_count").cast("bigint").alias("race_count"),
     )
+
+
+def silver_number_stints(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Each driver's car-number history: one row per uninterrupted run of one number.
+
+    Inputs are the cleaned results and races. A number that returns starts a new stint. The runs are found
+    per (driver, calendar year of the race date) and stitched across years, so a driver present in every race is
+    spread over many tasks.
+    """
+    return stints_of_runs(number_runs_by_year(results, races))

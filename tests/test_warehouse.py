@@ -207,3 +207,29 @@ def test_refresh_reads_affected_drivers_only_and_writes_changed_seasons_only(spa
     incremental.incremental_season_refresh(spark, path, raw, seeds, cutoff)
     versions = {name: folder.split("/")[0] for name, folder in current_snapshot(spark, path).folders.items()}
     assert versions["year=2019"] == versions["year=2021"] != versions["year=2020"]
+
+
+def test_stint_refresh_writes_only_years_with_changed_races(spark):
+    """A corrected number, a race that moves to another year, and a year that stays as it is."""
+    import datetime
+
+    from pitlane.plans import silver
+    from pitlane.sources.snapshots import current_snapshot
+    from tests.builders import frame, race, result
+
+    early, late = "2024-01-01T00:00:00.000000", "2024-06-01T00:00:00.000000"
+    races = [race(i, y, 1, _loaded_at=early) for i, y in ((1, 2018), (2, 2019), (3, 2020), (4, 2021))]
+    races.append(race(4, 2021, 1, datetime.date(2022, 1, 2), _loaded_at=late))
+    results = [result(i, d, number=n, _loaded_at=early) for d in (1, 2) for i, n in ((1, "7"), (2, "7"), (3, "8"), (4, "7"))]
+    results.append(result(3, 1, number="7", _loaded_at=late))
+    raw = frame(spark, "results", results), frame(spark, "races", races)
+    path = tempfile.mkdtemp(prefix="run-") + "/runs"
+    cutoff = "2024-03-01T00:00:00.000000"
+    before = [rows.where(f"_loaded_at < '{cutoff}'") for rows in raw]
+    incremental.number_stints_refresh(spark, path, *before, cutoff)
+    old = current_snapshot(spark, path).folders
+    got = incremental.refresh_number_stints(spark, path, *raw, cutoff)
+    new = current_snapshot(spark, path).folders
+    assert_same_rows(got.toPandas(), silver.silver_number_stints(silver.silver_results(raw[0]), silver.silver_races(raw[1])).toPandas())
+    assert {r["race_count"] for r in got.where("driver_id = 1").collect()} == {4}
+    assert {k for k in old if new.get(k) == old[k]} == {"race_year=2018", "race_year=2019"} and "race_year=2021" not in new
