@@ -22,6 +22,8 @@ from pitlane.session import ensure_checkpoint_dir
 CAPACITY = 4096
 #: Pieces packed together by one task.
 SHARD_PIECES = 8000
+#: Repeats of one row that are written out at a time.
+REPEATS = 100_000
 
 
 def best_fit(sizes: np.ndarray, sources: np.ndarray, copies: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +82,8 @@ def packed_sequences(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Returns ``doc_id, piece, first_word, n_words, bin_id, bin_offset``: words ``first_word`` and following
     of the document stand at ``bin_offset`` in the bin. A text longer than a bin is cut into full pieces and
     a rest. Equal texts, repeats of a row among them, never share a bin. A null or blank text has one row
-    without a bin. Null is a source of its own. Rows are packed in groups of bounded size, dealt by hash.
+    without a bin. Null is a source of its own. Rows are packed in groups of bounded size, dealt by a hash of what they
+    hold, so the same documents always get the same bins, however Spark has split them.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     n_words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -88,7 +91,10 @@ def packed_sequences(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
         F.xxhash64(normalised(F.col("text"))).alias("text_name"), n_words.alias("words"),
     )
-    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    repeats = rows.groupBy("doc_id", "source", "text_name", "words").agg(F.count("*").alias("n"))
+    repeats = repeats.withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"), F.lit(REPEATS).cast("long"))))
+    repeats = repeats.withColumn("repeat", F.explode(F.sequence("first", F.least(F.col("first") + REPEATS - 1, F.col("n")))))
+    rows = repeats.select("doc_id", "source", "text_name", "words", F.xxhash64("doc_id", "source", "text_name", "repeat").alias("row")).checkpoint()
     last = F.greatest(F.ceil(F.col("words") / capacity).cast("int"), F.lit(1)) - 1
     pieces = rows.withColumn("piece", F.explode(F.sequence(F.lit(0), last))).withColumn("first_word", F.col("piece").cast("long") * capacity)
     pieces = pieces.withColumn("n_words", F.least(F.lit(capacity).cast("long"), F.col("words") - F.col("first_word"))).drop("words")

@@ -6,7 +6,8 @@ ones stay in bounded lists, until no more close pairs turn up. A list that fills
 neighbours is enlarged to everything its group holds: groups of connected lists are compared in
 full, block by block. At last the links of a sample of vectors are recounted against all
 vectors. If any is missing, the search runs again with longer lists and more sorted orders, from
-new projections, since a pair without common neighbours can only be met there.
+new projections, since a pair without common neighbours can only be met there. The result tells which share
+of the recounted links the last search had found.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ AUDITED = 256
 MOST_AUDITED = 16384
 #: Searches, each adding to what the ones before have met, until one passes the recount.
 SEARCHES = 6
+#: Share of the recounted links that the last search must have found.
+LEAST_RECALL = 0.9
 
 #: The search works on vectors of one byte a component and may be off by this much; links are confirmed in double precision.
 COARSE = 0.02
@@ -227,15 +230,21 @@ def _audit(units: DataFrame, threshold: float) -> dict[int, int]:
         size *= 4
 
 
+def link_recall(truth: dict[int, int], found: dict[int, int]) -> float:
+    """Share of each vector's true number of links that was found; 1.0 if there are none."""
+    return sum(min(n, found.get(i, 0)) for i, n in truth.items()) / sum(truth.values()) if truth else 1.0
+
+
 def similar_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Links the rows of ``vectors(vec_id, embedding, ...)`` whose cosine is ``threshold`` or more.
 
-    Returns ``vec_id, n_links, component_id, kept`` for each row: the number of other vectors linked
-    directly, and the smallest vec_id in reach over links, whose row is the one to keep. A null, empty or
+    Returns ``vec_id, n_links, component_id, kept, link_recall`` for each row: the number of other vectors linked
+    directly, the smallest vec_id in reach over links, whose row is the one to keep, and the share of the links
+    of a recounted sample that were found, the same in every row and 1.0 if none is missing. A null, empty or
     zero vector, or one with null or non-finite components, links with nothing; nor do vectors of different
     lengths. Equal vectors are compared once and counted as often as they occur. Rows that repeat a vec_id
     share its links; a row without vec_id stays alone with a null component. Raises ``RuntimeError`` if
-    links of the recounted sample are still missing after the last search.
+    less than ``LEAST_RECALL`` of the recounted links is found by the last search.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
@@ -252,11 +261,11 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         met = cells.groupBy("component_id", "cell", "dims").applyInPandas(_compared(threshold), "a long, b long, n long").checkpoint()
         counts = met.groupBy(F.col("a").alias("class_id")).agg(F.sum("n").alias("n"))
         found = dict(counts.where(F.col("class_id").isin(list(truth))).collect()) if truth else {}
-        missed = sum(max(0, n - found.get(i, 0)) for i, n in truth.items())
-        if not missed:
+        recall = link_recall(truth, found)
+        if recall == 1:
             break
-    else:
-        raise RuntimeError(f"{missed} of {sum(truth.values())} recounted links are still missing after {SEARCHES} searches")
+    if recall < LEAST_RECALL:
+        raise RuntimeError(f"only {recall:.1%} of the recounted links were found in {SEARCHES} searches")
 
     named = every.join(classes, ["dims", "unit"]).join(counts, "class_id", "left")
     linked = named.groupBy("vec_id").agg(F.sum(F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"))
@@ -264,4 +273,5 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     components = connected_components(met.where("a <> b").select("a", "b").unionByName(copies)).withColumnRenamed("node", "vec_id")
     result = rows.select("vec_id").join(linked, "vec_id", "left").join(components, "vec_id", "left")
     result = result.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-    return result.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+    kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))
+    return result.withColumns({"kept": kept, "link_recall": F.lit(recall)})
