@@ -88,3 +88,10 @@ def test_laps_join_results_without_moving_rows(spark, tmp_path):
         assert joined.where("constructor_id IS NOT NULL").count() <= known
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_many_small_slices_are_written_by_several_tasks(spark, tmp_path):
+    write_raw(slices(spark, range(40)), str(tmp_path), "laps")
+    files = list((tmp_path / "laps").rglob("part-*.csv"))
+    assert len(files) == 40
+    assert len({f.name.split("-")[1] for f in files}) > 4
