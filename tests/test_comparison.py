@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
+from types import SimpleNamespace
 
 from pitlane.plans.backlog import fetch_backlog
 from pitlane.plans.comparison import GOLD_KEYS, compare_tables, compare_warehouse_builds
@@ -51,3 +52,12 @@ def test_open_requests_and_their_reasons(spark):
         "circuits": missing, "2020/constructors": missing, "2020/1/qualifying": missing, "2020/1/pitstops": missing,
         "2020/1/results": ("incomplete", 2, 3), "2020/1/laps": ("broken", 0, 0),
     }
+
+
+def test_tables_are_compared_one_after_another(spark):
+    """The report holds finished counts, so no two comparisons need memory at the same time."""
+    tables = {name: spark.range(3).selectExpr(*[f"id AS {k}" for k in keys], "'x' AS name") for name, keys in GOLD_KEYS.items()}
+    build = SimpleNamespace(spark=spark, **tables)
+    report = compare_warehouse_builds(build, build)
+    assert "Join" not in report._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r)[1:] for r in report.collect()} == {(0, 0, 0, 3)}
