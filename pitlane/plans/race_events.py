@@ -34,6 +34,16 @@ def on_track_passes(laps: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
+def _medians(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """The exact median of ``value``, which is never NULL, per group: the mean of the one or two rows in its middle.
+
+    Groups are sorted, not collected, so neither many nor large ones need memory of their own.
+    """
+    group = Window.partitionBy(*keys)
+    placed = rows.select(*keys, value, F.row_number().over(group.orderBy(value)).alias("nth"), F.count("*").over(group).alias("of"))
+    return placed.where("2 * nth BETWEEN of AND of + 2").groupBy(*keys).agg(F.avg(value).alias(name))
+
+
 def caution_periods(laps: DataFrame, stops: DataFrame, percent: int = CAUTION_PERCENT) -> DataFrame:
     """Stretches of a race in which the whole field slowed down, as behind a safety car, and the pit stops made in them.
 
@@ -42,8 +52,8 @@ def caution_periods(laps: DataFrame, stops: DataFrame, percent: int = CAUTION_PE
     exact and times are whole milliseconds, so a lap exactly on the limit is not slow.
     """
     timed = with_lap_ms(laps).select("race_id", "lap", F.round("lap_ms").cast("bigint").alias("ms")).where("ms IS NOT NULL")
-    field = timed.groupBy("race_id", "lap").agg(F.median("ms").alias("field_ms"))
-    normal = field.groupBy("race_id").agg(F.median("field_ms").alias("normal_ms"))
+    field = _medians(timed, ["race_id", "lap"], "ms", "field_ms")
+    normal = _medians(field, ["race_id"], "field_ms", "normal_ms")
     slow = field.join(normal, "race_id").where(100 * F.col("field_ms") > percent * F.col("normal_ms"))
     made = stops.groupBy("race_id", "lap").agg(F.count("*").alias("stops"))
     by_lap = Window.partitionBy("race_id").orderBy("lap")

@@ -27,3 +27,13 @@ def test_slow_laps_of_the_whole_field_form_periods(spark):
     got = caution_periods(laps, stops_of(spark, (1, 1, 4), (1, 2, 5), (1, 2, 6), (1, 2, None), (2, 1, 4)))
     assert sorted(map(tuple, got.collect())) == [(1, 1, 4, 5, 1.54, 2), (1, 2, 7, 7, 1.5, 0)]
     assert caution_periods(laps.limit(0), stops_of(spark, (1, 1, 4))).count() == 0
+
+
+def test_field_times_are_not_collected_per_lap(spark):
+    """Medians come from sorted rows; a percentile aggregate would keep every lap's times in a map of its own."""
+    laps = spark.createDataFrame([(1, d, lap, d, None, 1000 * (2 if lap == 3 else 1) + d) for d in range(1, 5) for lap in range(1, 6)],
+                                 "race_id long, driver_id long, lap int, position int, time_display string, milliseconds int")
+    stops = spark.createDataFrame([], "race_id long, driver_id long, stop int, lap int, time string, milliseconds int")
+    found = caution_periods(laps, stops)
+    assert [(r.first_lap, r.last_lap, round(r.slowdown, 6)) for r in found.collect()] == [(3, 3, round(2002.5 / 1002.5, 6))]
+    assert "ObjectHashAggregate" not in found._jdf.queryExecution().executedPlan().toString()
