@@ -71,3 +71,20 @@ def test_upsert_reads_only_the_buckets_it_touches(spark):
     bucket = spark.range(1).select(bucket_of(["id"], 64)).first()[0]
     assert read[1].where(f"_bucket <> {bucket}").count() == 0
     assert sorted(map(tuple, read_store(spark, store).select("id", "v").collect())) == [(0, 2), *((i, 1) for i in range(1, 100))]
+
+
+def test_standings_of_a_long_season_are_ranked_in_stretches(spark, monkeypatch):
+    """Ten rounds in five stretches: totals stand until the entrant's next result, in whichever stretch that is."""
+    races = spark.createDataFrame([(i, 2020, i) for i in range(1, 11)], "race_id long, year int, round int")
+    rows = [(r, d, d, float(d), 1 if d == 3 else 2) for r in range(1, 11) for d in (1, 2, 3) if d == 3 or r % 4 == d]
+    results = spark.createDataFrame(rows, "race_id long, driver_id long, constructor_id long, points double, finish_order int")
+    monkeypatch.setattr(analytics, "ROUNDS_PER_STRETCH", 2)
+    table = analytics.driver_standings_from_results(results, races)
+    expected = []
+    for race in range(1, 11):
+        totals = {d: (sum(x[3] for x in rows if x[1] == d and x[0] <= race), sum(x[4] == 1 for x in rows if x[1] == d and x[0] <= race)) for d in {x[1] for x in rows if x[0] <= race}}
+        ranked = sorted(totals, key=lambda d: (-totals[d][0], -totals[d][1], d))
+        expected += [(race, 2020, race, d, *totals[d], i) for i, d in enumerate(ranked, 1)]
+    assert sorted(map(tuple, table.collect())) == sorted(expected)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(race_id" not in plan.split("Window [row_number()")[1].split("Join")[0], "the long table is shuffled"

@@ -68,3 +68,12 @@ def test_change_flags_and_run_ids(spark):
     flags = [r["changed"] for r in detect_changes(df, ["k"], order, "v").where("k = 1").orderBy("t").collect()]
     runs = [r["run_id"] for r in number_runs(df, ["k"], order, "v").where("k = 1").orderBy("t").collect()]
     assert flags == [False, False, True, True, False] and runs == [0, 0, 1, 2, 2]
+
+
+def test_copies_of_the_small_side_are_not_broadcast(spark):
+    from pitlane.operators.joins import expand_join
+
+    many = spark.range(20).selectExpr("id", "id % 3 AS year")
+    few = spark.range(30).selectExpr("id AS race", "id % 3 AS year")
+    plan = expand_join(many, few, ["year"], max_rows=5)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
