@@ -51,3 +51,9 @@ def test_every_window_is_partitioned(spark, name):
         assert m, f"{name}: unrecognised window line {line.strip()[:120]}"
         if m:
             assert m.group(1).strip(), f"{name} has an unpartitioned window: {line.strip()[:120]}"
+
+
+def test_laps_are_deduplicated_without_load_details(spark):
+    plan = physical(jobs.run_silver_lap_times(spark, data_dir("sf0.001")))
+    scan = next(line for line in plan.splitlines() if "FileScan" in line)
+    assert "_loaded_at" in scan and "source_system" not in scan and "race_round" not in scan
