@@ -88,3 +88,12 @@ def test_standings_of_a_long_season_are_ranked_in_stretches(spark, monkeypatch):
     assert sorted(map(tuple, table.collect())) == sorted(expected)
     plan = table._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(race_id" not in plan.split("Window [row_number()")[1].split("Join")[0], "the long table is shuffled"
+
+
+def test_teams_keep_their_totals_over_stretches_without_results(spark, monkeypatch):
+    races = spark.createDataFrame([(i, 2020, i) for i in range(1, 8)], "race_id long, year int, round int")
+    results = spark.createDataFrame([(2, 1, 7, 5.0, 1), (2, 2, 8, 3.0, 2), (6, 2, 8, 4.0, 1)], "race_id long, driver_id long, constructor_id long, points double, finish_order int")
+    monkeypatch.setattr(analytics, "ROUNDS_PER_STRETCH", 2)
+    got = analytics.constructor_standings_from_results(results, races).select("race_id", "constructor_id", "points", "position")
+    before = [(r, *row) for r in range(2, 6) for row in ((7, 5.0, 1), (8, 3.0, 2))]
+    assert sorted(map(tuple, got.collect())) == before + [(r, *row) for r in (6, 7) for row in ((7, 5.0, 2), (8, 7.0, 1))]
