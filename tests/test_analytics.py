@@ -97,3 +97,13 @@ def test_teams_keep_their_totals_over_stretches_without_results(spark, monkeypat
     got = analytics.constructor_standings_from_results(results, races).select("race_id", "constructor_id", "points", "position")
     before = [(r, *row) for r in range(2, 6) for row in ((7, 5.0, 1), (8, 3.0, 2))]
     assert sorted(map(tuple, got.collect())) == before + [(r, *row) for r in (6, 7) for row in ((7, 5.0, 2), (8, 7.0, 1))]
+
+
+def test_standings_of_many_stretches_share_few_tasks(spark, monkeypatch):
+    races = spark.createDataFrame([(i, 2020, i) for i in range(1, 41)], "race_id long, year int, round int")
+    results = spark.createDataFrame([(i, 1, 7, 1.0, 1) for i in range(1, 41)], "race_id long, driver_id long, constructor_id long, points double, finish_order int")
+    monkeypatch.setattr(analytics, "ROUNDS_PER_STRETCH", 2)
+    monkeypatch.setattr(analytics, "RANKING_TASKS", 3)
+    table = analytics.constructor_standings_from_results(results, races)
+    assert table.rdd.getNumPartitions() <= 3
+    assert sorted(map(tuple, table.select("race_id", "points", "position").collect())) == [(i, float(i), 1) for i in range(1, 41)]
