@@ -30,8 +30,18 @@ def test_no_cartesian_or_python(spark, name):
 
 
 def test_dedup_limits_rows_before_the_shuffle(spark):
-    plan = physical(jobs.run_silver_lap_times(spark, data_dir("sf0.001")))
+    plan = physical(jobs.run_silver_results(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+    # Laps are dealt by race instead, so that no task sorts all rows of a large file.
+    plan = physical(jobs.run_silver_lap_times(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan and plan.count("Sort [") == 1
+    assert plan.index("Sort [") < plan.index("Exchange hashpartitioning(raceid#")
+
+
+@pytest.mark.parametrize("name", ["race_lap_summary"])
+def test_reports_per_race_and_driver_shuffle_laps_once(spark, name):
+    plan = physical(getattr(jobs, f"run_{name}")(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning(") == 1
 
 
 def test_number_history_window_is_split_by_season(spark):
