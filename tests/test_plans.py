@@ -67,3 +67,13 @@ def test_laps_are_deduplicated_without_load_details(spark):
     plan = physical(jobs.run_silver_lap_times(spark, data_dir("sf0.001")))
     scan = next(line for line in plan.splitlines() if "FileScan" in line)
     assert "_loaded_at" in scan and "source_system" not in scan and "race_round" not in scan
+
+
+@pytest.mark.parametrize("name", [
+    "lap_gap_to_leader",
+])
+def test_laps_are_dealt_by_race_before_any_sort(spark, name):
+    plan = physical(getattr(jobs, f"run_{name}")(spark, data_dir("sf0.001"))).splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "lap#" in line)
+    above = [line for line in plan[scan - 2 : scan] if "Filter" not in line]
+    assert "Exchange hashpartitioning(raceid#" in above[-1]
