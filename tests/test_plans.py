@@ -73,6 +73,7 @@ def test_laps_are_deduplicated_without_load_details(spark):
     "lap_gap_to_leader",
     "lap_position_changes",
     "lap_time_outliers",
+    "approx_heavy_hitter_drivers",
 ])
 def test_laps_are_dealt_by_race_before_any_sort(spark, name):
     plan = physical(getattr(jobs, f"run_{name}")(spark, data_dir("sf0.001"))).splitlines()
