@@ -6,6 +6,7 @@ import pytest
 
 from pitlane.plans import warehouse
 from pitlane.plans.layers import Layers
+from pitlane.sources import landing
 from pitlane.sources.catalog import discover_raw, ensure_schema, publish
 from pitlane.sources.landing import write_raw
 from pitlane.sources.tables import FEED_TABLES, SEED_TABLES, table_path
@@ -95,3 +96,8 @@ def test_many_small_slices_are_written_by_several_tasks(spark, tmp_path):
     files = list((tmp_path / "laps").rglob("part-*.csv"))
     assert len(files) == 40
     assert len({f.name.split("-")[1] for f in files}) > 4
+
+
+def test_more_slices_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(landing, "SLICES_PER_TASK", 2)
+    assert landing.spread_slices(slices(spark, range(60)), ("season", "race_round")).rdd.getNumPartitions() == 30
