@@ -88,7 +88,11 @@ def stream_results_upsert(spark: SparkSession, results: DataFrame, store: str, c
 
 
 def stream_lap_positions(spark: SparkSession, laps: DataFrame, store: str, checkpoint: str, expected_bytes: int = 0) -> DataFrame:
-    """Live running order: per (race, driver) the latest lap seen, its position and laps seen."""
+    """Live running order: per (race, driver) the latest lap seen, its position and laps seen.
+
+    The store keeps only what tells loads of a lap apart up to the position; lap times and load details are not moved.
+    """
+    laps = silver.deciding(laps, "position")
     run_upsert_stream(spark, laps, store, checkpoint, silver.LAP_KEYS, _newest(silver.LAP_KEYS),
                       bucket_keys=["raceid"], expected_bytes=expected_bytes)
     kept = read_store(spark, store, _empty(spark, laps))

@@ -45,6 +45,18 @@ def test_results_stream_survives_restart(spark):
     assert_same_rows(out.toPandas(), silver.silver_results(results).toPandas())
 
 
+def test_lap_stream_stores_only_what_tells_positions_apart(spark, tmp_path):
+    """Loads made up for the test: lap 2 comes twice, and then again with a later load instant."""
+    rows = [(1, 7, 1, 3, "1:30", 90000, "a", "x"), (1, 7, 2, 5, "1:29", 89000, "a", "x"), (1, 7, 2, 4, "1:31", 91000, "a", "x"), (1, 7, 2, 6, "1:28", 88000, "b", "x")]
+    laps = spark.createDataFrame(rows, "raceid long, driverid long, lap int, position int, time string, milliseconds int, _loaded_at string, source_system string")
+    for name, found in (("early", [(1, 7, 2, 4, 2)]), ("late", [(1, 7, 2, 6, 2)])):
+        folder, store = str(tmp_path / name), str(tmp_path / f"{name}_store")
+        (laps if name == "late" else laps.where("_loaded_at = 'a'")).write.parquet(folder)
+        out = upserts.stream_lap_positions(spark, upserts.file_stream(spark, folder, laps.schema), store, str(tmp_path / f"{name}_checkpoint"))
+        assert list(map(tuple, out.collect())) == found
+        assert set(upserts.read_store(spark, store).columns) == {"raceid", "driverid", "lap", "position", "_loaded_at"}
+
+
 def test_refetched_page_replaces_rows(spark):
     t0 = datetime.datetime(2025, 1, 1)
 
