@@ -15,22 +15,25 @@ def on_track_passes(laps: DataFrame, stops: DataFrame) -> DataFrame:
     """Who overtook whom on which lap: behind at the end of the lap before, ahead at the end of this one.
 
     Cars that stopped on either lap neither pass nor are passed. ``stops_recorded`` is false for races without
-    any pit-stop row, where places lost in the pits count as passes. Each car's two laps are brought together by a
-    window; cars then meet only those of the same race and lap.
+    any pit-stop row, where places lost in the pits count as passes. Stops are joined to laps by race alone, and the cars of
+    one race and lap are gathered in a list, as long as the field: laps dealt by race stay where they are.
     """
-    stopped = stops.where("lap IS NOT NULL").select("race_id", "driver_id", "lap", F.lit(True).alias("stopped")).distinct()
-    recorded = stops.select("race_id", F.lit(True).alias("stops_recorded")).distinct()
+    stop = F.struct("driver_id", "lap")
+    of_race = stops.groupBy("race_id").agg(F.collect_set(F.when(F.col("driver_id").isNotNull() & F.col("lap").isNotNull(), stop)).alias("stops"))
+    placed = laps.select("race_id", "driver_id", "lap", "position").join(of_race, "race_id", "left").select(
+        "race_id", "driver_id", "lap", "position", F.col("stops").isNotNull().alias("stops_recorded"),
+        F.coalesce(F.array_contains("stops", stop), F.lit(False)).alias("stopped"),
+    )
     by_lap = Window.partitionBy("race_id", "driver_id").orderBy("lap")
-    placed = laps.select("race_id", "driver_id", "lap", "position").join(stopped, ["race_id", "driver_id", "lap"], "left")
-    moves = placed.select(
-        "race_id", "lap", "driver_id", "position", "stopped",
-        F.lag("lap").over(by_lap).alias("lap_before"), F.lag("position").over(by_lap).alias("position_before"), F.lag("stopped").over(by_lap).alias("stopped_before"),
-    ).where("lap_before = lap - 1 AND position IS NOT NULL AND position_before IS NOT NULL AND stopped IS NULL AND stopped_before IS NULL")
-    moves = moves.select("race_id", "lap", "driver_id", "position", "position_before")
-    passed = moves.select("race_id", "lap", *[F.col(c).alias(f"passed_{c}") for c in ("driver_id", "position", "position_before")])
-    passes = moves.join(passed, ["race_id", "lap"]).where("position_before > passed_position_before AND position < passed_position")
-    return passes.join(recorded, "race_id", "left").select(
-        "race_id", "lap", "driver_id", "passed_driver_id", "position", F.coalesce("stops_recorded", F.lit(False)).alias("stops_recorded")
+    moves = placed.select("*", *[F.lag(c).over(by_lap).alias(f"{c}_before") for c in ("lap", "position", "stopped")]).where(
+        "race_id IS NOT NULL AND lap_before = lap - 1 AND position IS NOT NULL AND position_before IS NOT NULL AND NOT stopped AND NOT stopped_before"
+    )
+    field = moves.groupBy("race_id", "lap", "stops_recorded").agg(F.collect_list(F.struct("driver_id", "position", "position_before")).alias("cars"))
+    cars = field.select("*", F.explode("cars").alias("car"))
+    passed = F.filter("cars", lambda other: (F.col("car.position_before") > other["position_before"]) & (F.col("car.position") < other["position"]))
+    return cars.select("*", F.explode(passed).alias("passed")).select(
+        "race_id", "lap", F.col("car.driver_id").alias("driver_id"), F.col("passed.driver_id").alias("passed_driver_id"),
+        F.col("car.position").alias("position"), "stops_recorded",
     )
 
 

@@ -19,6 +19,18 @@ def test_only_cars_that_stayed_on_the_track_pass_each_other(spark):
     assert set(map(tuple, got.collect())) == {(1, 2, 2, 1, 1, True), (2, 2, 2, 1, 1, False), (2, 4, 1, 2, 1, False)}
 
 
+def test_laps_dealt_by_race_are_not_moved_again_to_find_passes(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        laps = silver.silver_lap_times(frame(spark, "lap_times", [{"raceid": 1, "driverid": d, "lap": lap, "position": d} for d in (1, 2) for lap in (1, 2)]))
+        plan = on_track_passes(laps, stops_of(spark, (1, 2, 4)))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Laps by race; stops by key, then by race.
+    assert plan.count("Exchange hashpartitioning(") == 3
+
+
 def test_slow_laps_of_the_whole_field_form_periods(spark):
     times = [100, 100, 107, 108, 200, 100, 150, 100, 100]
     rows = [{"raceid": 1, "driverid": d, "lap": i + 1, "position": d, "milliseconds": t} for d in (1, 2) for i, t in enumerate(times)]
