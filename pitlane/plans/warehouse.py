@@ -201,7 +201,8 @@ def build_layers(
             "dim_races": gold.dim_races(s["silver_races"]),
             "fct_results": gold.fct_results(s["silver_results"], s["silver_races"], t["finish_status"]),
             "fct_qualifying": gold.fct_qualifying(s["silver_qualifying"], s["silver_races"], s["silver_results"]),
-            "fct_lap_times": gold.fct_lap_times(s["silver_lap_times"], s["silver_races"], s["silver_results"]),
+            "fct_lap_times": gold.fct_lap_times(
+                s["silver_lap_times"], s["silver_races"], s["silver_results"], stored_by_car=isinstance(writer, CatalogWriter)),
             "fct_pit_stops": gold.fct_pit_stops(s["silver_pit_stops"], s["silver_races"], s["silver_results"]),
         })
 

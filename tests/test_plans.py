@@ -81,3 +81,14 @@ def test_laps_are_dealt_by_race_before_any_sort(spark, name):
     scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "lap#" in line)
     above = [line for line in plan[scan - 2 : scan] if "Filter" not in line]
     assert "Exchange hashpartitioning(raceid#" in above[-1]
+
+
+def test_lap_fact_moves_laps_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical(jobs.run_fct_lap_times(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Laps and races once each; results by key, then by race.
+    assert plan.count("Exchange hashpartitioning(") == 4
