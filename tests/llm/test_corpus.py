@@ -181,8 +181,25 @@ def test_toxic_expressions_of_ordinary_words(spark):
     assert ((aside["doc_id"] % 3 == 0) == aside["predicted"]).mean() > 0.95
     model = toxicity.count_words(docs, labels.selectExpr("doc_id", "toxic label"))
     _, _, words, bounds = next(hashed_words(pa.array(["seen only here", "brown lamp"]), toxicity.SIGNS))
-    before, place = toxicity.word_pairs(words, bounds)
-    assert np.isin((before * toxicity.WORDS + place)[[1, 2, 4]], model.pairs).tolist() == [False, False, True]
+    before, place = toxicity.word_pairs(model.vocabulary, words, bounds)
+    assert np.isin((before * toxicity.places(model.vocabulary) + place)[[1, 2, 4]], model.pairs).tolist() == [False, False, True]
+
+
+def test_toxicity_counts_keep_every_frequent_word_and_pair(spark):
+    """Invented texts: much filler must not push out a pair that six toxic texts have, nor may two words with similar hashes be taken for one."""
+    names = [f"w{i}" for i in range(3000)]
+    _, _, hashes, _ = next(hashed_words(pa.array([" ".join(names)]), toxicity.SIGNS))
+    order = np.argsort(hashes)
+    near = int(np.argmin(np.diff(hashes[order])))
+    bad, good = names[order[near]], names[order[near + 1]]
+    filler = "this goes on and on " * 5000
+    docs = [(i, f"{filler} {'brown lamp' if i < 6 else 'lamp brown'} {i} {bad if i < 30 else good}") for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i < 30)) for i in range(60)], "doc_id long, label int")
+    model = toxicity.count_words(spark.createDataFrame(docs, "doc_id long, text string"), labels)
+    _, _, words, bounds = next(hashed_words(pa.array(["brown lamp", "lamp brown", bad, good]), toxicity.SIGNS))
+    said = model.measures(words, bounds)[:, 0]
+    assert said[0] > said[1] + 0.01
+    assert said[2] > 0.1 > -0.1 > said[3]
 
 
 def test_samples_are_bounded_and_weighted(spark):
