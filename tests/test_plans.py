@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pitlane.plans import jobs
+from pitlane.plans import jobs, silver
 from tests.support import data_dir
 
 # Jobs that write tables when called; their plans are exercised by the warehouse tests.
@@ -83,6 +83,17 @@ def test_laps_are_dealt_by_race_before_any_sort(spark, name):
     assert "Exchange hashpartitioning(raceid#" in above[-1]
 
 
+@pytest.mark.parametrize("name", [
+    "approx_heavy_hitter_drivers",
+])
+def test_lap_reports_use_more_tasks_for_more_laps(spark, name, monkeypatch):
+    laps = spark.read.parquet(f"{data_dir('sf0.001')}/lap_times.parquet").count()
+    monkeypatch.setattr(silver, "LAPS_PER_TASK", laps // 50)
+    plan = physical(getattr(jobs, f"run_{name}")(spark, data_dir("sf0.001")))
+    assert f", {-(-laps // (laps // 50))}), REPARTITION_BY_NUM" in plan
+    assert "Exchange hashpartitioning(race_id#" not in plan
+
+
 def test_lap_fact_moves_laps_once(spark):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
