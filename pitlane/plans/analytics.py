@@ -217,10 +217,9 @@ def lap_position_changes(laps: DataFrame) -> DataFrame:
 def lap_gap_to_leader(laps: DataFrame) -> DataFrame:
     """Running race time after every lap and the gap to the car with the least running time.
 
-    Both windows are keyed by race first, so one shuffle by race serves them both;
-    a race's rows are bounded by its cars times its laps.
+    Both windows are keyed by race first, so laps dealt by race, as ``silver_lap_times`` gives them, need no
+    further shuffle; a race's rows are bounded by its cars times its laps.
     """
-    laps = laps.repartition("race_id")
     running = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
